@@ -1,0 +1,24 @@
+"""Join helpers: broadcast a dimension only when its size is known to be small.
+
+A dimension is broadcast when its row count, measured on the (already
+materialized) table, is under `BROADCAST_ROWS`. Larger dimensions are joined
+by shuffle; adaptive execution still converts the join at runtime if the
+shuffled side turns out small, and splits skewed keys on the large side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def dimension(df: DataFrame, known_rows: int | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """`df` marked for broadcast if it has at most `limit` rows.
+
+    `known_rows` skips the count when the caller already knows the size.
+    """
+    rows = known_rows if known_rows is not None else df.limit(limit + 1).count()
+    return F.broadcast(df) if rows <= limit else df
