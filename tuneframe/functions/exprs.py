@@ -107,3 +107,15 @@ def hours(ms: str | Column) -> Column:
 def is_http_error(status: str | Column) -> Column:
     s = col_(status)
     return (s >= 500) & (s <= 599)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    micros = F.unix_micros(col_(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_start(ts: str | Column) -> Column:
+    """An instant truncated to its UTC hour."""
+    micros = F.unix_micros(col_(ts))
+    return F.timestamp_micros(F.floor(micros / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
