@@ -50,6 +50,14 @@ def json_flag(v: Column, field: str) -> Column:
     return F.when(json_type(v, field) == "BOOLEAN", F.try_variant_get(v, f"$.{field}", "boolean"))
 
 
+def is_json_object(value: str | Column = "value", parsed: Column | None = None) -> Column:
+    """True when the text parses as JSON and opens with `{` (after JSON white
+    space), that is when it is one JSON object."""
+    text = F.col(value) if isinstance(value, str) else value
+    v = parsed if parsed is not None else F.try_parse_json(text)
+    return v.isNotNull() & text.rlike(r"^[ \t\r\n]*[{]")
+
+
 def play_fields(v: Column) -> list[Column]:
     cols = {name: json_text(v, name) for name in TEXT_FIELDS}
     cols["ms_played"] = json_whole(v, "ms_played")
@@ -68,8 +76,7 @@ def replay_events(messages: DataFrame, extra_fields: dict | None = None) -> Data
     """
     parsed = messages.select(*MESSAGE_KEYS, "value", F.try_parse_json("value").alias("_v"))
     v = F.col("_v")
-    # Parsable text that opens with `{` (after JSON white space) is an object.
-    decoded = v.isNotNull() & F.col("value").rlike(r"^[ \t\r\n]*[{]")
+    decoded = is_json_object("value", v)
     getters = {"text": json_text, "whole": json_whole, "flag": json_flag}
     extra = [getters[kind](v, field).alias(name) for name, (field, kind) in (extra_fields or {}).items()]
     fields = F.struct(decoded.alias("decoded"), *play_fields(v), *extra)
