@@ -172,7 +172,11 @@ def report_aggregate(clean: DataFrame) -> DataFrame:
 
 def listening_report(clean: DataFrame) -> DataFrame:
     """The whole report as (section, rank, label, value) from one aggregate."""
-    agg = report_aggregate(clean)
+    return report_from_aggregate(report_aggregate(clean))
+
+
+def report_from_aggregate(agg: DataFrame) -> DataFrame:
+    """Rank the sections of a `report_aggregate` result into the report."""
     totals = agg.where(F.col("section") == "totals")
     total_rows = totals.select(
         F.explode(F.array(
