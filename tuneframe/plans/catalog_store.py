@@ -54,7 +54,10 @@ def store_catalog(spark: SparkSession, raw: DataFrame, root: str) -> Catalog:
     Dimensions are written first; the bridge is sorted by artist so Parquet
     statistics let a per-artist lookup skip row groups.
     """
-    typed = etl.clean_catalog(raw)
+    # The typed rows feed all four tables; type them once.
+    typed_path = f"{root}/_typed"
+    etl.clean_catalog(raw).write.mode("overwrite").parquet(typed_path)
+    typed = spark.read.parquet(typed_path)
     genres = etl.build_genres(typed)
     write_table(genres, f"{root}/genres")
     artists = etl.build_artists(typed)
@@ -73,13 +76,13 @@ def load_catalog(spark: SparkSession, source_root: str, reuse: bool = True) -> C
     """The catalog built from `<source_root>/track_catalog.parquet`.
 
     With `reuse`, a catalog already stored by this application for the same
-    source folder is returned instead of being rebuilt.
+    source folder is returned instead of being rebuilt; without it a new
+    catalog is always built (and kept for later reuse if none was).
     """
     key = (spark.sparkContext.applicationId, source_root.rstrip("/"))
     if reuse and key in _STORED:
         return _STORED[key]
     raw = read_table(spark, source_root, TRACK_CATALOG)
     catalog = store_catalog(spark, raw, fresh_path(spark, "catalog"))
-    if reuse:
-        _STORED[key] = catalog
+    _STORED.setdefault(key, catalog)
     return catalog
