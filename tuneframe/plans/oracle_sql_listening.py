@@ -1,3 +1,82 @@
-"""DuckDB statements for the listening jobs."""
+"""DuckDB statements for the play-topic jobs."""
 
-STATEMENTS: dict[str, str] = {}
+# Decoded, cleaned plays: a field counts only when its JSON type is the
+# expected one.
+CLEAN_PLAYS_SQL = r"""
+WITH d AS (
+  SELECT topic_partition, msg_offset, value
+  FROM play_messages
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), f AS (
+  SELECT topic_partition, msg_offset,
+    CASE WHEN json_type(value, '$.ms_played') IN ('BIGINT', 'UBIGINT') THEN CAST(value->>'$.ms_played' AS BIGINT) END AS ms_played,
+    CASE WHEN json_type(value, '$.master_metadata_album_artist_name') = 'VARCHAR' THEN value->>'$.master_metadata_album_artist_name' END AS a,
+    CASE WHEN json_type(value, '$.master_metadata_track_name') = 'VARCHAR' THEN value->>'$.master_metadata_track_name' END AS t,
+    CASE WHEN json_type(value, '$.platform') = 'VARCHAR' THEN value->>'$.platform' END AS pf,
+    CASE WHEN json_type(value, '$.skipped') = 'BOOLEAN' THEN CAST(value->>'$.skipped' AS BOOLEAN) END AS sk
+  FROM d
+)
+SELECT topic_partition, msg_offset,
+  coalesce(ms_played, 0) AS ms,
+  nullif(a, '') AS artist,
+  nullif(t, '') AS track,
+  CASE WHEN pf IS NULL OR pf = '' THEN 'unknown' ELSE pf END AS platform,
+  coalesce(sk, false) AS skipped,
+  (nullif(a, '') IS NOT NULL OR nullif(t, '') IS NOT NULL) AS is_music
+FROM f
+"""
+
+LISTENING_TOTALS_SQL = f"""
+WITH c AS ({CLEAN_PLAYS_SQL})
+SELECT count(*) AS total_events,
+       CAST(printf('%.1f', coalesce(sum(ms) FILTER (WHERE is_music), 0) / 3600000.0) AS DOUBLE) AS total_hours
+FROM c
+"""
+
+TOP_PLAYED_ARTISTS_SQL = f"""
+WITH c AS ({CLEAN_PLAYS_SQL})
+SELECT artist, CAST(printf('%.1f', sum(ms) / 3600000.0) AS DOUBLE) AS hours
+FROM c WHERE artist IS NOT NULL
+GROUP BY artist ORDER BY sum(ms) DESC, artist ASC LIMIT 10
+"""
+
+TOP_PLAYED_TRACKS_SQL = f"""
+WITH c AS ({CLEAN_PLAYS_SQL})
+SELECT track || ' — ' || artist AS track_label, CAST(printf('%.1f', sum(ms) / 3600000.0) AS DOUBLE) AS hours
+FROM c WHERE artist IS NOT NULL AND track IS NOT NULL
+GROUP BY 1 ORDER BY sum(ms) DESC, track_label ASC LIMIT 10
+"""
+
+TOP_PLATFORMS_SQL = f"""
+WITH c AS ({CLEAN_PLAYS_SQL})
+SELECT platform, count(*) AS plays FROM c WHERE is_music
+GROUP BY platform ORDER BY plays DESC, platform ASC LIMIT 8
+"""
+
+MOST_SKIPPED_SQL = f"""
+WITH c AS ({CLEAN_PLAYS_SQL})
+SELECT artist, count(*) AS skips FROM c WHERE skipped AND artist IS NOT NULL
+GROUP BY artist ORDER BY skips DESC, artist ASC LIMIT 10
+"""
+
+SKIP_RATE_BY_ARTIST_SQL = f"""
+WITH c AS ({CLEAN_PLAYS_SQL})
+SELECT artist, count(*) AS plays, count(*) FILTER (WHERE skipped) AS skips,
+       (count(*) FILTER (WHERE skipped)) / count(*) AS skip_rate
+FROM c WHERE artist IS NOT NULL GROUP BY artist
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT value, count(*) AS copies, min(published_at) AS first_published_at, max(published_at) AS last_published_at
+FROM play_messages GROUP BY value HAVING count(*) > 1
+"""
+
+STATEMENTS: dict[str, str] = {
+    "listening_totals": LISTENING_TOTALS_SQL,
+    "top_played_artists": TOP_PLAYED_ARTISTS_SQL,
+    "top_played_tracks": TOP_PLAYED_TRACKS_SQL,
+    "top_platforms": TOP_PLATFORMS_SQL,
+    "most_skipped": MOST_SKIPPED_SQL,
+    "skip_rate_by_artist": SKIP_RATE_BY_ARTIST_SQL,
+    "duplicate_messages": DUPLICATE_MESSAGES_SQL,
+}
