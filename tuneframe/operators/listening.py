@@ -203,10 +203,12 @@ def report_from_aggregate(agg: DataFrame) -> DataFrame:
         F.row_number().over(Window.partitionBy("section").orderBy(F.col("key").cast("int"))).alias("rank"),
         F.col("key").alias("label"), hours("music_ms").alias("value"),
     )
-    hour_counts = agg.where(F.col("section") == "hours").select(F.col("key").cast("int").alias("hour"), F.col("n").alias("plays"))
-    # The hour fill only appears when the report has a totals row at all.
-    present = totals.select(F.lit(0).alias("_k"))
-    filled = _fill_hours(hour_counts).withColumn("_k", F.lit(0)).join(present, "_k", "left_semi")
+    hour_counts = agg.where(F.col("section") == "hours").select(
+        F.col("key").cast("int").alias("hour"), F.col("n").alias("plays"))
+    # The 24 hours come from the totals row, so an empty report has none.
+    day = totals.select(F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    filled = day.join(hour_counts, "hour", "left").select(
+        "hour", F.coalesce("plays", F.lit(0)).cast("long").alias("plays"))
     hour_rows = filled.select(
         F.lit("hours").alias("section"), (F.col("hour") + 1).alias("rank"),
         F.col("hour").cast("string").alias("label"), F.col("plays").cast("double").alias("value"),
