@@ -171,8 +171,12 @@ def report_aggregate(clean: DataFrame) -> DataFrame:
 
 
 def listening_report(clean: DataFrame) -> DataFrame:
-    """The whole report as (section, rank, label, value) from one aggregate."""
-    return report_from_aggregate(report_aggregate(clean))
+    """The whole report as (section, rank, label, value) from one aggregate.
+
+    The aggregate (one row per reported key) is checkpointed once, so the
+    sections are ranked from it without decoding the topic again per section.
+    """
+    return report_from_aggregate(report_aggregate(clean).checkpoint(eager=True))
 
 
 def report_from_aggregate(agg: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import listening as L
 from ..operators import plays as P
-from ..sources.tables import PLAY_MESSAGES, read_table
+from ..sources.tables import PLAY_MESSAGES, read_table, spread
 from ..sources.topic import replay_events as decode
 from .catalog_store import load_catalog
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, PLAY_MESSAGES)
+    return spread(read_table(spark, root, PLAY_MESSAGES))
 
 
 def replay_events(spark: SparkSession, root: str) -> DataFrame:

@@ -21,3 +21,14 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster has
+    cores (a single unsplittable file), so expensive per-row parsing runs in
+    parallel. Large multi-file inputs already scan in many partitions and are
+    returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -90,8 +90,12 @@ def listening_report_stream(messages: DataFrame, report_path: str, checkpoint: s
     aggregate is ranked into the report and published as a new version.
     """
     agg = report_aggregate(clean_plays(replay_events(messages)))
+    def rank(batch: DataFrame) -> DataFrame:
+        # Several sections read the batch; materialize it once.
+        return report_from_aggregate(batch.checkpoint(eager=True))
+
     writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_versioned(report_path, report_from_aggregate)))
+              .foreachBatch(_versioned(report_path, rank)))
     return _trigger(writer, trigger).start()
 
 
