@@ -36,6 +36,7 @@ WITH typed AS (
          {_int('popularity')} AS popularity, {_int('duration_ms')} AS duration_ms,
          CASE WHEN {_cell('explicit')} IS NULL THEN NULL ELSE lower(trim({_cell('explicit')})) = 'true' END AS explicit,
          {_float('energy')} AS energy, {_float('danceability')} AS danceability,
+         {_float('tempo')} AS tempo, {_float('loudness')} AS loudness, {_float('acousticness')} AS acousticness,
          {_cell('track_genre')} AS track_genre
   FROM track_catalog
 ), genres AS (
@@ -81,3 +82,25 @@ STATEMENTS: dict[str, str] = {
     "explicit_stats": EXPLICIT_STATS_SQL,
     "top_tracks": TOP_TRACKS_SQL,
 }
+
+
+def _half_up(expr: str, digits: int) -> str:
+    """ROUND half away from zero on the shortest decimal text of a double."""
+    return f"round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12)), {digits})::DOUBLE"
+
+
+def _genre_means(means: dict, order: str, k) -> str:
+    cols = ", ".join(f"{_half_up(f'avg(CAST({c} AS DOUBLE))', d)} AS avg_{c}" for c, d in means.items())
+    limit = f" LIMIT {k}" if k else ""
+    return (f"WITH t AS ({TRACKS_SQL}) SELECT genre_name, {cols} FROM t WHERE genre_name IS NOT NULL "
+            f"GROUP BY genre_name ORDER BY {order} DESC NULLS LAST, genre_name ASC{limit}")
+
+
+STATEMENTS.update({
+    "genre_energy": _genre_means({"energy": 3}, "avg_energy", None),
+    "genre_profile": _genre_means({"popularity": 1, "energy": 3, "danceability": 3}, "avg_popularity", 15),
+    "genre_tempo": _genre_means({"tempo": 1}, "avg_tempo", 10),
+    "genre_danceability": _genre_means({"danceability": 3}, "avg_danceability", 10),
+    "genre_loudness": _genre_means({"loudness": 2}, "avg_loudness", 10),
+    "genre_acoustic_energy": _genre_means({"acousticness": 3, "energy": 3}, "avg_acousticness", 10),
+})

@@ -1,7 +1,7 @@
 """DuckDB statements for the play-topic jobs."""
 
 # Decoded, cleaned plays: a field counts only when its JSON type is the
-# expected one.
+# expected one; the play time is the wall clock written in `ts`.
 CLEAN_PLAYS_SQL = r"""
 WITH d AS (
   SELECT topic_partition, msg_offset, value
@@ -13,13 +13,17 @@ WITH d AS (
     CASE WHEN json_type(value, '$.master_metadata_album_artist_name') = 'VARCHAR' THEN value->>'$.master_metadata_album_artist_name' END AS a,
     CASE WHEN json_type(value, '$.master_metadata_track_name') = 'VARCHAR' THEN value->>'$.master_metadata_track_name' END AS t,
     CASE WHEN json_type(value, '$.platform') = 'VARCHAR' THEN value->>'$.platform' END AS pf,
-    CASE WHEN json_type(value, '$.skipped') = 'BOOLEAN' THEN CAST(value->>'$.skipped' AS BOOLEAN) END AS sk
+    CASE WHEN json_type(value, '$.skipped') = 'BOOLEAN' THEN CAST(value->>'$.skipped' AS BOOLEAN) END AS sk,
+    CASE WHEN json_type(value, '$.ts') = 'VARCHAR' THEN value->>'$.ts' END AS ts
   FROM d
 )
 SELECT topic_partition, msg_offset,
   coalesce(ms_played, 0) AS ms,
   nullif(a, '') AS artist,
   nullif(t, '') AS track,
+  CASE WHEN regexp_full_match(ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+       THEN TRY_CAST(regexp_extract(ts, '^(\d{4}-\d{2}-\d{2})T', 1) || ' '
+                     || regexp_extract(ts, 'T(\d{2}:\d{2}:\d{2}(\.\d+)?)', 1) AS TIMESTAMP) END AS played_at,
   CASE WHEN pf IS NULL OR pf = '' THEN 'unknown' ELSE pf END AS platform,
   coalesce(sk, false) AS skipped,
   (nullif(a, '') IS NOT NULL OR nullif(t, '') IS NOT NULL) AS is_music
@@ -80,3 +84,42 @@ STATEMENTS: dict[str, str] = {
     "skip_rate_by_artist": SKIP_RATE_BY_ARTIST_SQL,
     "duplicate_messages": DUPLICATE_MESSAGES_SQL,
 }
+
+HOURS_BY_YEAR_SQL = f"""
+WITH c AS ({CLEAN_PLAYS_SQL})
+SELECT CAST(year(played_at) AS INTEGER) AS year, CAST(printf('%.1f', sum(ms) / 3600000.0) AS DOUBLE) AS hours
+FROM c WHERE is_music AND played_at IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+PLAYS_BY_HOUR_SQL = f"""
+WITH c AS ({CLEAN_PLAYS_SQL}),
+h AS (SELECT CAST(hour(played_at) AS INTEGER) AS hour, count(*) AS plays
+      FROM c WHERE is_music AND played_at IS NOT NULL GROUP BY 1),
+d AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24)),
+f AS (SELECT d.hour, coalesce(h.plays, 0) AS plays FROM d LEFT JOIN h USING (hour))
+SELECT hour, plays, CASE WHEN max(plays) OVER () > 0 THEN plays / max(plays) OVER () ELSE 0.0 END AS intensity
+FROM f ORDER BY hour
+"""
+
+RECENT_PLAYS_SQL = r"""
+WITH d AS (
+  SELECT topic_partition, msg_offset, value,
+         row_number() OVER (PARTITION BY topic_partition ORDER BY msg_offset DESC) AS dist
+  FROM play_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT topic_partition, msg_offset,
+  CASE WHEN json_type(value, '$.ts') = 'VARCHAR' THEN value->>'$.ts' END AS ts,
+  coalesce(nullif(CASE WHEN json_type(value, '$.master_metadata_track_name') = 'VARCHAR' THEN value->>'$.master_metadata_track_name' END, ''),
+           nullif(CASE WHEN json_type(value, '$.episode_name') = 'VARCHAR' THEN value->>'$.episode_name' END, ''),
+           'Unknown') AS title,
+  CASE WHEN json_type(value, '$.master_metadata_album_artist_name') = 'VARCHAR' THEN value->>'$.master_metadata_album_artist_name' END AS artist,
+  CAST(floor((coalesce(CASE WHEN json_type(value, '$.ms_played') IN ('BIGINT', 'UBIGINT') THEN CAST(value->>'$.ms_played' AS BIGINT) END, 0) + 500) / 1000) AS BIGINT) AS seconds,
+  CASE WHEN json_type(value, '$.skipped') = 'BOOLEAN' THEN CAST(value->>'$.skipped' AS BOOLEAN) END AS skipped
+FROM d ORDER BY dist, topic_partition LIMIT 10
+"""
+
+STATEMENTS.update({
+    "hours_by_year": HOURS_BY_YEAR_SQL,
+    "plays_by_hour": PLAYS_BY_HOUR_SQL,
+    "recent_plays": RECENT_PLAYS_SQL,
+})

@@ -56,6 +56,7 @@ FROM archive_files WHERE dt IN (SELECT dt FROM days)
 """
 
 STATEMENTS: dict[str, str] = {
+    "parse_access_log": PARSED_LOG_SQL,
     "status_by_day": STATUS_BY_DAY_SQL,
     "error_rate_by_hour": ERROR_RATE_BY_HOUR_SQL,
     "top_request_paths": TOP_REQUEST_PATHS_SQL,
