@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def star_edges(track_artists: DataFrame) -> DataFrame:
     """Undirected star edges (src, dst), both directions, self-loops dropped."""
@@ -27,6 +29,7 @@ def star_edges(track_artists: DataFrame) -> DataFrame:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, component) with component the smallest id of the node's component."""
+    checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):

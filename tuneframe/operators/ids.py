@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
+from ..session import checkpoint_root, shuffle_partitions
 
 
 def dense_ids(df: DataFrame, order_col: str, id_col: str, start: int | Column = 0) -> DataFrame:
@@ -23,6 +23,7 @@ def dense_ids(df: DataFrame, order_col: str, id_col: str, start: int | Column =
     come from the same materialized data even if a task is retried.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = max(1, shuffle_partitions(spark))
     tagged = (
         df.repartitionByRange(parts, F.col(order_col))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import hours
+from ..session import checkpoint_root
 
 # An ISO play time: date and wall-clock time, optional fraction, optional zone
 # (Z or ±hh:mm), which is ignored.
@@ -176,6 +177,7 @@ def listening_report(clean: DataFrame) -> DataFrame:
     The aggregate (one row per reported key) is checkpointed once, so the
     sections are ranked from it without decoding the topic again per section.
     """
+    checkpoint_root(clean.sparkSession)
     return report_from_aggregate(report_aggregate(clean).checkpoint(eager=True))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import name_key
 from . import etl
+from ..session import checkpoint_root
 from .ids import dense_ids
 
 
@@ -42,6 +43,7 @@ def new_names(names: DataFrame, name_col: str, stored: DataFrame, stored_name: s
 def apply_update(spark: SparkSession, root: str, incoming_typed: DataFrame, added_path: str) -> DataFrame:
     """Apply a cleaned delivery to the catalog stored under `root`; the added
     track rows are also written to `added_path` and returned from there."""
+    checkpoint_root(spark)
     tracks = spark.read.parquet(f"{root}/tracks")
     genres = spark.read.parquet(f"{root}/genres")
     artists = spark.read.parquet(f"{root}/artists")

@@ -118,7 +118,26 @@ SELECT topic_partition, msg_offset,
 FROM d ORDER BY dist, topic_partition LIMIT 10
 """
 
+UNMATCHED_PLAYED_TRACKS_SQL = r"""
+WITH d AS (
+  SELECT CASE WHEN json_type(value, '$.track_uri') = 'VARCHAR' THEN value->>'$.track_uri' END AS track_uri,
+         CASE WHEN json_type(value, '$.ms_played') IN ('BIGINT', 'UBIGINT') THEN CAST(value->>'$.ms_played' AS BIGINT) END AS ms_played,
+         CASE WHEN json_type(value, '$.master_metadata_track_name') = 'VARCHAR' THEN value->>'$.master_metadata_track_name' END AS name
+  FROM play_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), known AS (
+  SELECT DISTINCT track_id FROM track_catalog
+  WHERE track_id IS NOT NULL AND track_id NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan',
+        '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+)
+SELECT track_uri, count(*) AS plays, CAST(coalesce(sum(ms_played), 0) AS BIGINT) AS ms_played,
+       min(nullif(name, '')) AS track_name
+FROM d WHERE starts_with(track_uri, 'track:')
+  AND substr(track_uri, 7) NOT IN (SELECT track_id FROM known)
+GROUP BY track_uri
+"""
+
 STATEMENTS.update({
+    "unmatched_played_tracks": UNMATCHED_PLAYED_TRACKS_SQL,
     "hours_by_year": HOURS_BY_YEAR_SQL,
     "plays_by_hour": PLAYS_BY_HOUR_SQL,
     "recent_plays": RECENT_PLAYS_SQL,

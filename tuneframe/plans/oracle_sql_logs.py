@@ -55,7 +55,15 @@ SELECT dt, name, size,
 FROM archive_files WHERE dt IN (SELECT dt FROM days)
 """
 
+LATEST_LOG_LINES_SQL = f"""
+WITH p AS ({PARSED_LOG_SQL})
+SELECT log_file, line_no, received_at, ip, time_local, logged_at, request, status, is_success, raw
+FROM p WHERE CAST(received_at AS DATE) = (SELECT max(CAST(received_at AS DATE)) FROM p)
+ORDER BY logged_at DESC NULLS LAST, raw, log_file, line_no, received_at LIMIT 20
+"""
+
 STATEMENTS: dict[str, str] = {
+    "latest_log_lines": LATEST_LOG_LINES_SQL,
     "parse_access_log": PARSED_LOG_SQL,
     "status_by_day": STATUS_BY_DAY_SQL,
     "error_rate_by_hour": ERROR_RATE_BY_HOUR_SQL,
