@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import name_key
-from . import etl
 from ..session import checkpoint_root
+from . import etl
 from .ids import dense_ids
 
 
