@@ -7,12 +7,14 @@ analytics read compact Parquet with column pruning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
-from ..operators import etl
-from ..sources.tables import TRACK_CATALOG, read_table
+from ..operators import etl, quality
+from ..operators.reload import apply_update
+from ..session import fresh_path
+from ..sources.tables import CATALOG_UPDATE, TRACK_CATALOG, read_table
 from .catalog_store import TABLES, load_catalog
 
 
@@ -109,27 +111,20 @@ def catalog_home(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ordered(order):
-    from pyspark.sql import Window
     # The inputs are top-k results of at most a few dozen rows.
     return Window.orderBy(*order)
 
 
 def check_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Key, uniqueness, not-null, length and reference checks of the stored catalog."""
-    from ..operators.quality import check_catalog as check
-
     c = load_catalog(spark, root)
-    return check(c.genres, c.artists, c.tracks, c.track_artists)
+    return quality.check_catalog(c.genres, c.artists, c.tracks, c.track_artists)
 
 
 def catalog_reload(spark: SparkSession, root: str) -> DataFrame:
     """Apply `catalog_update` to a freshly stored catalog as insert-if-absent
     and return the added tracks. The delivery is then applied a second time,
     which must add nothing."""
-    from ..operators.reload import apply_update
-    from ..session import fresh_path
-    from ..sources.tables import CATALOG_UPDATE
-
     catalog = load_catalog(spark, root, reuse=False)
     incoming = etl.clean_catalog(read_table(spark, root, CATALOG_UPDATE))
     added = apply_update(spark, catalog.root, incoming, fresh_path(spark, "reload-added"))
