@@ -1,0 +1,45 @@
+"""Connected components of a link table by alternating star contraction.
+
+Each round replaces links by links to the smallest neighbour: first every
+larger neighbour of a node, then every smaller one. The links shrink to one
+star around each component's smallest node in about log^2 rounds, whatever the
+shape of the graph, and no task ever holds a component. The table of links is
+checkpointed each round to the shared folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_root
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select("a", "b").union(links.select("b", "a")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    return (both.join(least, "node").where("other > node")
+            .select(F.col("other").alias("a"), F.col("least").alias("b")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    least = down.groupBy("node").agg(F.min("other").alias("least"))
+    hung = down.join(least, "node").where("other <> least").select(F.col("other").alias("a"), F.col("least").alias("b"))
+    return hung.union(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).distinct()
+
+
+def star_links(links: DataFrame) -> DataFrame:
+    """(a, b): every node `a` that is not the smallest of its component, with
+    that smallest node `b`. `links` has the columns a and b of one orderable
+    type; loops and repeated links do not matter."""
+    checkpoint_root(links.sparkSession)
+    links = links.where("a <> b").distinct().checkpoint()
+    before = None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links
+        before = state
