@@ -8,7 +8,7 @@ root of the number of tables.
 
 Documents with one and the same set are folded first, so thousands of copies
 count as one. In each bucket all members are compared with a few pivots rather
-than with each other; buckets whose members are not yet one component get new
+than with each other; buckets whose members are not yet one component get more
 pivots in the next round, until a round finds no new link. Every link is
 confirmed on the full sets.
 """
@@ -165,56 +165,66 @@ def document_sets(docs: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _buckets(nodes: DataFrame, rule: Rule) -> DataFrame:
-    """(bucket, node, doc_id) for every pair of a left and a right half key."""
+    """(bucket, node, doc_id, n_shingles) for every pair of a left and a right half key."""
     m = rule.halves
-    left = nodes.select("node", "doc_id", "keys", F.posexplode(F.slice("keys", 1, m)).alias("i", "l"))
-    return left.select("node", "doc_id", "i", "l", F.posexplode(F.slice("keys", m + 1, m)).alias("j", "r")).select(
-        F.xxhash64("i", "j", "l", "r").alias("bucket"), "node", "doc_id")
+    left = nodes.select("node", "doc_id", "n_shingles", "keys", F.posexplode(F.slice("keys", 1, m)).alias("i", "l"))
+    return left.select("node", "doc_id", "n_shingles", "i", "l", F.posexplode(F.slice("keys", m + 1, m)).alias("j", "r")).select(
+        F.xxhash64("i", "j", "l", "r").alias("bucket"), "node", "doc_id", "n_shingles")
 
 
-def _pairs(members: DataFrame, stars: DataFrame | None, round_: int) -> DataFrame:
-    """Each member of a still divided bucket beside the bucket's pivots."""
-    if stars is None:
-        placed = members.withColumn("root", F.col("node"))
-    else:
-        placed = members.join(stars.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    orders = [F.xxhash64("node", F.lit(round_)), -F.xxhash64("node", F.lit(round_))]
-    if round_ == 1:
-        orders.append(F.col("doc_id"))
-    pivots = placed.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"),
-        F.array(*[F.min(F.struct(order.alias("by"), F.col("node").alias("pivot"), F.col("root").alias("pivot_root")))
-                  .dropFields("by") for order in orders]).alias("pivots"),
-    ).where("low <> high").select("bucket", F.inline(F.array_distinct("pivots")))
-    return placed.join(pivots, "bucket").where("root <> pivot_root").select(
-        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+def _stored_buckets(docs: DataFrame, nodes: DataFrame, rule: Rule, path: str) -> DataFrame:
+    """Members of all buckets with two sets or more, with the bucket's size and
+    whether this one has its smallest doc_id (`lead`)."""
+    buckets = _buckets(nodes, rule)
+    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("lead_id")).where("size > 1")
+    buckets.join(crowded, "bucket").select(
+        "bucket", "node", "doc_id", "n_shingles", "size", F.col("doc_id").eqNullSafe(F.col("lead_id")).alias("lead"),
+    ).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
-def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame | None:
-    """Stars (a, b) over set names: b is the smallest name of a's component."""
-    spark = docs.sparkSession
-    buckets = _buckets(nodes, rule)
-    crowded = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    path = fresh_path(spark, "near-duplicates")
-    buckets.join(crowded, "bucket").write.parquet(f"{path}/buckets")
-    members = spark.read.parquet(f"{path}/buckets")
+def _stored_sets(docs: DataFrame, members: DataFrame, rule: Rule, path: str) -> DataFrame:
+    """Full sets of all members, read from one document for each."""
     wanted = members.select(F.col("doc_id").alias("wanted_id")).distinct()
-    bound_batches(spark)
+    bound_batches(docs.sparkSession)
     (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
      .select("text").mapInArrow(_full_sets(rule), "node binary, shingles binary")
-     .groupBy("node").agg(F.any_value("shingles").alias("shingles")).write.parquet(f"{path}/sets"))
-    sets = spark.read.parquet(f"{path}/sets")
-    stars, round_ = None, 0
+     .groupBy("node").agg(F.any_value("shingles").alias("shingles")).write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
+def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame | None:
+    """Stars (a, b) over set names: b is the smallest name of a's component.
+
+    The first round compares every member with the bucket's lead. Later ones
+    take more and more pivots at random from buckets that still hold several
+    components; a bucket no larger than the number of pivots is then done."""
+    path = fresh_path(docs.sparkSession, "near-duplicates")
+    members = _stored_buckets(docs, nodes, rule, f"{path}/buckets").withColumn("root", F.col("node"))
+    sets = _stored_sets(docs, members, rule, f"{path}/sets")
+    stars, pivots = None, 1
     while True:
-        round_ += 1
-        found = (_pairs(members, stars, round_)
-                 .join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+        chance = F.abs(F.xxhash64("node", F.lit(pivots)) % 1_000_000) / 1_000_000
+        chosen = F.col("lead") if pivots == 1 else (F.col("size") <= pivots) | (chance * F.col("size") < pivots)
+        pivot = members.where(chosen).select(
+            "bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("pivot_n"))
+        pairs = members.join(pivot, "bucket").where(
+            (F.col("root") != F.col("pivot_root"))
+            & (100 * F.least("n_shingles", "pivot_n") >= rule.percent * F.greatest("n_shingles", "pivot_n"))
+        ).select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+        found = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                  .select("a", "b", "left", "right")
                  .mapInArrow(_confirm(rule.percent), "a binary, b binary").checkpoint())
+        if found.isEmpty() and pivots > 1:
+            return stars
         if not found.isEmpty():
             stars = star_links(found if stars is None else found.union(stars))
-        elif round_ > 1:
-            return stars
+            members = members.drop("root").join(stars.toDF("node", "root"), "node", "left").withColumn(
+                "root", F.coalesce("root", "node"))
+        divided = members.where(F.col("size") > pivots + 1).groupBy("bucket").agg(
+            F.min(F.xxhash64("root")).alias("low"), F.max(F.xxhash64("root")).alias("high")).where("low <> high")
+        members = members.join(divided.select("bucket"), "bucket", "left_semi").checkpoint()
+        pivots *= 4
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -230,7 +240,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     document_sets(docs, rule).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
     nodes = stored.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys"))
+        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.any_value("keys").alias("keys"))
     labels = nodes.select("node", "first_id")
     stars = _links(docs, nodes.withColumnRenamed("first_id", "doc_id"), rule)
     if stars is None:
