@@ -170,3 +170,10 @@ def contamination_digest(found: DataFrame) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """The rows of `docs` in which no passage of the benchmark occurs."""
+    hit = find_contamination(docs, benchmark, length).where("n_hit > 0").select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left_anti")

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from .arrow_text import bound_batches, slices, text_bytes
 
@@ -203,29 +204,32 @@ def document_probabilities(model: Model, data: np.ndarray, offsets: np.ndarray)
     return total / np.maximum(sizes, 1)[:, None]
 
 
-def _label(model: Model):
+def _label(model: Model, keep: list[str]):
     names = np.array(model.languages, dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             chances = document_probabilities(model, *text_bytes(part.column("text")))
             best = chances.argmax(axis=1)
-            known = part.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
+            known = part.column("_lettered").to_numpy(zero_copy_only=False).astype(bool)
             score = np.where(known, np.clip(chances[np.arange(len(best)), best], 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.where(known, names[best], UNKNOWN), pa.string()), pa.array(score)],
-                ["doc_id", "lang_pred", "score"])
+                [*(part.column(name) for name in keep), pa.array(np.where(known, names[best], UNKNOWN), pa.string()),
+                 pa.array(score)], [*keep, "lang_pred", "score"])
     return run
 
 
-def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang_pred, score), one row per row of `docs` (doc_id, text).
+def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns `keep` with lang_pred and score, one row per row of `docs`.
 
-    A null text, or one without a letter, is `und` with score 0. `score` is the
-    mean probability of the predicted language over all bytes."""
+    Only `text` is looked at. A null text, or one without a letter, is `und` with
+    score 0. `score` is the mean probability of the predicted language over all
+    bytes."""
     bound_batches(docs.sparkSession)
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return docs.select("doc_id", "text", lettered).mapInArrow(_label(model), "doc_id long, lang_pred string, score double")
+    kept = docs.select(*keep)
+    fields = [*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
+    return docs.select(*dict.fromkeys([*keep, "text"]), lettered).mapInArrow(_label(model, list(keep)), StructType(fields))
 
 
 def train(labelled: DataFrame, per_language: int = 1500, most_languages: int = 64) -> Model:

@@ -124,8 +124,8 @@ def _signatures(rule: Rule):
             flat = pa.array(keys.view(np.int64).ravel())
             ends = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * keys.shape[1])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(node, pa.binary()),
-                 pa.ListArray.from_arrays(ends, flat)], ["doc_id", "n_shingles", "node", "keys"])
+                [part.column("doc_id"), part.column("version"), pa.array(sizes.astype(np.int64)), pa.array(node, pa.binary()),
+                 pa.ListArray.from_arrays(ends, flat)], ["doc_id", "version", "n_shingles", "node", "keys"])
     return run
 
 
@@ -157,11 +157,11 @@ def _confirm(percent: int):
 
 
 def document_sets(docs: DataFrame, rule: Rule) -> DataFrame:
-    """(doc_id, n_shingles, node, keys): `node` names the document's set of
+    """(doc_id, version, n_shingles, node, keys): `node` names the document's set of
     shingles (null for an empty one), `keys` holds its half keys."""
     bound_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(
-        _signatures(rule), "doc_id long, n_shingles long, node binary, keys array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        _signatures(rule), "doc_id long, version long, n_shingles long, node binary, keys array<long>")
 
 
 def _buckets(nodes: DataFrame, rule: Rule) -> DataFrame:
@@ -228,12 +228,12 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame | None:
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept, node), one row per row of `docs`.
+    """(doc_id, n_shingles, component_id, node, version, kept), one row per row of `docs`.
 
     `docs` has the columns doc_id (long) and text; others are ignored.
     component_id is the smallest doc_id that can be reached over links, the
     document itself included, and `kept` marks the rows that carry it. `node`
-    names the document's set of shingles. A null, empty or blank text has no
+    names the document's set of shingles and `version` is a hash of its text. A null, empty or blank text has no
     shingles, links with nothing and is kept. Repeated rows share a component
     and are all kept or all dropped. An empty table gives an empty result."""
     path = fresh_path(docs.sparkSession, "document-sets")
@@ -254,5 +254,18 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
             "node", F.coalesce("component_id", "first_id").alias("component_id"))
     return stored.drop("keys").join(placed, "node", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "node",
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "node", "version",
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """The rows of `docs` that remain when one document of each group stays.
+
+    The one with the smallest doc_id stays; of several rows with that id, one.
+    Documents without words are all different."""
+    found = near_duplicates(docs, rule).where("kept")
+    chosen = found.groupBy(F.col("component_id").alias("_id"), F.col("node").isNull().alias("blank")).agg(
+        F.min("version").alias("_version"))
+    marked = docs.withColumn("_own", F.xxhash64("text"))
+    kept = marked.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_version")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_own"]).select(*docs.columns)

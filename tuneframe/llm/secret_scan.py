@@ -69,19 +69,23 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def scan(docs: DataFrame, ledger: str) -> DataFrame:
-    """(doc_id, blob, spans), one row per row of `docs` (doc_id, text).
+def address(text: Column) -> Column:
+    """The name of a content; a null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def update_ledger(docs: DataFrame, ledger: str) -> DataFrame:
+    """Search the contents of `docs` (doc_id, text) that the ledger does not know
+    under the present rules, and add them. Returns (blob, spans) of all contents
+    in the ledger with findings.
 
     `ledger` is the folder of the ledger, made on first use; it may hold any
-    number of earlier scans. Contents it knows under the present rules are not
-    searched again. A null text counts as empty and has no spans; repeated rows
-    each get their own result. An empty table adds nothing to the ledger."""
+    number of earlier scans. An empty table adds nothing to it."""
     spark = docs.sparkSession
     # Make sure that there is a table to read; an append of no rows adds no spans.
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("rules") == RULES)
-    addressed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "blob", F.unhex(F.sha2("text", 256)))
+    addressed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), address(F.col("text")).alias("blob"))
     # One document stands for each unseen content; the choice is made on ids
     # and addresses alone, before any text moves.
     unseen = addressed.groupBy("blob").agg(F.min("doc_id").alias("chosen_id")).join(known.select("blob"), "blob", "left_anti")
@@ -90,8 +94,16 @@ def scan(docs: DataFrame, ledger: str) -> DataFrame:
     chosen.select(F.col("own_blob").alias("blob"), F.lit(RULES).alias("rules"), find_spans(F.col("text")).alias("spans")
                   ).write.mode("append").parquet(ledger)
     present = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where((F.col("rules") == RULES) & (F.size("spans") > 0))
-    findings = present.select("blob", "spans").dropDuplicates(["blob"])
-    return addressed.select("doc_id", "blob").join(findings, "blob", "left").select(
+    return present.select("blob", "spans").dropDuplicates(["blob"])
+
+
+def scan(docs: DataFrame, ledger: str) -> DataFrame:
+    """(doc_id, blob, spans), one row per row of `docs` (doc_id, text).
+
+    A null text counts as empty and has no spans; repeated rows each get their
+    own result."""
+    findings = update_ledger(docs, ledger)
+    return docs.select("doc_id", address(F.col("text")).alias("blob")).join(findings, "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", F.array().cast(findings.schema["spans"].dataType)).alias("spans"))
 
 
@@ -116,3 +128,13 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(
         spans, start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1, F.char_length(text)))
     )).otherwise(text)
+
+
+def redact_documents(docs: DataFrame, ledger: str) -> DataFrame:
+    """`docs` with every secret masked in `text`, and n_chars to match."""
+    findings = update_ledger(docs, ledger).withColumnRenamed("blob", "_blob").withColumnRenamed("spans", "_spans")
+    joined = docs.join(findings, address(F.col("text")) == F.col("_blob"), "left")
+    masked = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_spans"))))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
+    return masked.select(*docs.columns)
