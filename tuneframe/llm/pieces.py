@@ -241,23 +241,31 @@ class Encoder:
         # White space that no piece contains always stands alone.
         alone = "".join(c for c in "\n\r\t" if not any(c in piece for piece in model.pieces))
         self._words = re.compile(f"{BLANK}*[^{BLANK}{alone}]+|{BLANK}+" + (f"|[{alone}]" if alone else ""))
+        self._forget()
+
+    def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._ids: list[np.ndarray] = []
+        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        found = segment_words(self.model, words)
+        self._known.update(zip(found, range(len(self._known), len(self._known) + len(found))))
+        self._ids = np.concatenate([self._ids, *found.values()])
+        sizes = np.fromiter(map(len, found.values()), np.int64, len(found))
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, offsets); null and empty texts have none."""
         prefix = BLANK if self.model.dummy_prefix else ""
         split = [self._words.findall(prefix + text.replace(" ", BLANK)) if text else [] for text in texts]
         if len(self._known) > WORDS_KEPT:
-            self._known, self._ids = {}, []
+            self._forget()
         missing = {word for words in split for word in words if word not in self._known}
-        for word, ids in segment_words(self.model, sorted(missing)).items():
-            self._known[word] = len(self._ids)
-            self._ids.append(ids)
+        if missing:
+            self._learn(sorted(missing))
         counts = np.array([len(words) for words in split], np.int64)
         place = np.fromiter((self._known[word] for words in split for word in words), np.int64, int(counts.sum()))
-        ids, sizes = gather(np.concatenate([np.zeros(0, np.int32), *self._ids]),
-                            np.concatenate([[0], np.cumsum([len(i) for i in self._ids])]).astype(np.int64), place)
+        ids, sizes = gather(self._ids, self._ends, place)
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return ids, ends[np.concatenate([[0], np.cumsum(counts)])]
 

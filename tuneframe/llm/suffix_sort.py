@@ -12,7 +12,7 @@ from bisect import insort
 
 import numpy as np
 
-SHALLOW_WORDS = 3
+SHALLOW_WORDS = 5
 
 
 def as_words(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
