@@ -21,7 +21,6 @@ from ..functions.exprs import (
     lenient_float, lenient_int, missing_to_null, name_key, strip, text_flag,
 )
 from .ids import dense_ids
-from .joins import dimension
 
 TEXT_COLUMNS = ("track_id", "artists", "album_name", "track_name", "track_genre")
 INT_COLUMNS = ("popularity", "duration_ms", "key", "mode", "time_signature")
@@ -106,7 +105,7 @@ def build_tracks(typed: DataFrame, genres: DataFrame) -> DataFrame:
 
     Every input row is kept; an unknown or null genre gives a null id.
     """
-    g = dimension(genres.select(name_key("genre_name").alias("_gk"), "genre_id"))
+    g = genres.select(name_key("genre_name").alias("_gk"), "genre_id")
     joined = typed.join(g, name_key(typed["track_genre"]) == g["_gk"], "left")
     return joined.select(*TRACK_ORDER)
 

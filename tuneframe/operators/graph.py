@@ -5,10 +5,11 @@ clique of all pairs on a row, each credited artist is linked to the row's
 smallest artist id (a star): the components are the same and the edge count
 is linear in the credits, however many artists one row lists.
 
-Components are found by iterated minimum-label propagation with pointer
-jumping (each node also takes its label's label), which shortens long chains
-geometrically. Every round's labels are checkpointed to the shared folder, so
-lineage stays one round deep and a lost executor recomputes one round only.
+Components are found by star contraction: each round replaces links by links to
+the smallest neighbour, first for every larger neighbour of a node, then for
+every smaller one. The links shrink to one star around each component's smallest
+node in about log^2 rounds, whatever the shape of the graph, and no task ever
+holds a component. The links are checkpointed each round to the shared folder.
 """
 
 from __future__ import annotations
@@ -27,27 +28,41 @@ def star_edges(track_artists: DataFrame) -> DataFrame:
     return one.unionByName(one.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select("a", "b").union(links.select("b", "a")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    return (both.join(least, "node").where("other > node")
+            .select(F.col("other").alias("a"), F.col("least").alias("b")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    least = down.groupBy("node").agg(F.min("other").alias("least"))
+    hung = down.join(least, "node").where("other <> least").select(F.col("other").alias("a"), F.col("least").alias("b"))
+    return hung.union(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).distinct()
+
+
+def star_links(links: DataFrame) -> DataFrame:
+    """(a, b): every node `a` that is not the smallest of its component, with
+    that smallest node `b`. `links` has the columns a and b of one orderable
+    type; loops and repeated links do not matter."""
+    checkpoint_root(links.sparkSession)
+    links = links.where("a <> b").distinct().checkpoint()
+    before = None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links
+        before = state
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) with component the smallest id of the node's component."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_offer"))
-        )
-        moved = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-        parent = moved.select(F.col("id").alias("label"), F.col("label").alias("_grand"))
-        jumped = moved.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("_grand", "label")).alias("label")).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    stars = star_links(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return nodes.select("id").join(stars.toDF("id", "component"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
 
 
 def collaboration_components(artists: DataFrame, track_artists: DataFrame) -> DataFrame:

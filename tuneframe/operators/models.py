@@ -14,18 +14,30 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 AUDIO = ("danceability", "energy", "loudness", "speechiness", "acousticness",
          "instrumentalness", "liveness", "valence", "tempo")
 TRACK_NUMERIC = AUDIO + ("key", "mode", "time_signature", "duration_ms")
 
 
-def target_mean(df: DataFrame, key: str, label: str, prior: float, weight: float = 20.0) -> DataFrame:
-    """Per category, the label mean shrunk toward `prior` (smoothed target
-    encoding): (n * mean + weight * prior) / (n + weight)."""
-    return df.where(F.col(label).isNotNull()).groupBy(key).agg(
-        ((F.sum(F.col(label).cast("double")) + F.lit(weight * prior)) / (F.count(F.lit(1)) + F.lit(weight)))
-        .alias(f"{key}_{label}_mean")
-    )
+FOLDS = 5
+
+
+def with_label_mean(data: DataFrame, key: str, label: str, prior: float, out: str, weight: float = 20.0) -> DataFrame:
+    """Add `out`: the mean label of the row's category, shrunk toward `prior`,
+    over the rows of all folds but the row's own (column `_fold`). A row's
+    label therefore never reaches its own features."""
+    parts = data.where(F.col(label).isNotNull()).groupBy(key, "_fold").agg(
+        F.sum(F.col(label).cast("double")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    totals = parts.groupBy(key).agg(F.sum("_s").alias("_all_s"), F.sum("_n").alias("_all_n"))
+    joined = data.join(totals, key, "left").join(parts, [key, "_fold"], "left")
+    others, count = (F.coalesce(a, F.lit(0)) - F.coalesce(b, F.lit(0)) for a, b in (("_all_s", "_s"), ("_all_n", "_n")))
+    return joined.withColumn(out, (others + weight * prior) / (count + weight)).drop("_s", "_n", "_all_s", "_all_n")
+
+
+def _fold(*keys: str):
+    return F.pmod(F.xxhash64(*keys), F.lit(FOLDS)).alias("_fold")
 
 
 def _filled(df: DataFrame, cols, means: dict) -> list:
@@ -42,12 +54,11 @@ def popularity_model(tracks: DataFrame, seed: int = 7) -> DataFrame:
                          *[F.avg(F.col(c).cast("double")).alias(c) for c in TRACK_NUMERIC]).first()
     prior = float(stats["_prior"] or 0.0)
     means = {c: float(stats[c] or 0.0) for c in TRACK_NUMERIC}
-    genre_mean = target_mean(labelled, "genre_id", "popularity", prior)
-    data = tracks.join(genre_mean, "genre_id", "left").select(
+    data = with_label_mean(tracks.select("*", _fold("id")), "genre_id", "popularity", prior, "f_genre").select(
         "id", F.col("popularity").cast("double").alias("label"),
         *_filled(tracks, TRACK_NUMERIC, means),
         F.coalesce(F.col("explicit").cast("double"), F.lit(0.0)).alias("f_explicit"),
-        F.coalesce(F.col("genre_id_popularity_mean"), F.lit(prior)).alias("f_genre"),
+        "f_genre",
     )
     features = [c for c in data.columns if c.startswith("f_")]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
@@ -69,14 +80,14 @@ def skip_model(plays: DataFrame, seed: int = 7) -> DataFrame:
     gradient-boosted trees make the score. Input columns: topic_partition,
     msg_offset, skipped (label), shuffle, played_at and the categories.
     Returns (topic_partition, msg_offset, skip_probability)."""
-    labelled = plays.withColumn("label", F.col("skipped").cast("double"))
-    prior = float(labelled.agg(F.avg("label")).first()[0] or 0.0)
-    data = labelled
+    checkpoint_root(plays.sparkSession)
+    # The columns are read many times below; the topic is decoded once.
+    data = plays.select("topic_partition", "msg_offset", "shuffle", "played_at", F.col("skipped").cast("double").alias("label"),
+                        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in SKIP_CATEGORIES],
+                        _fold("topic_partition", "msg_offset")).checkpoint(eager=True)
+    prior = float(data.agg(F.avg("label")).first()[0] or 0.0)
     for cat in SKIP_CATEGORIES:
-        data = data.withColumn(cat, F.coalesce(F.col(cat), F.lit("")))
-        rates = target_mean(data, cat, "label", prior)
-        data = data.join(rates, cat, "left").withColumn(
-            f"f_{cat}", F.coalesce(F.col(f"{cat}_label_mean"), F.lit(prior)))
+        data = with_label_mean(data, cat, "label", prior, f"f_{cat}")
     data = data.select(
         "topic_partition", "msg_offset", "label", *[f"f_{c}" for c in SKIP_CATEGORIES],
         F.coalesce(F.col("shuffle").cast("double"), F.lit(0.5)).alias("f_shuffle"),

@@ -60,6 +60,10 @@ def apply_update(spark: SparkSession, root: str, incoming_typed: DataFrame, adde
     all_artists = spark.read.parquet(f"{root}/artists")
     etl.build_tracks(new_rows, all_genres).write.mode("overwrite").parquet(added_path)
     added = spark.read.parquet(added_path)
+    # Tracks go last: a run that stopped in between finds their ids missing, does
+    # its work again, and skips the credits that are stored.
+    credits = etl.build_track_artists(new_rows, all_artists)
+    stored = spark.read.parquet(f"{root}/track_artists")
+    credits.join(stored, credits.columns, "left_anti").checkpoint(eager=True).write.mode("append").parquet(f"{root}/track_artists")
     added.write.mode("append").parquet(f"{root}/tracks")
-    etl.build_track_artists(new_rows, all_artists).write.mode("append").parquet(f"{root}/track_artists")
     return added

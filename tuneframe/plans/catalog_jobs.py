@@ -15,7 +15,7 @@ from ..operators import etl, quality
 from ..operators.reload import apply_update
 from ..session import fresh_path
 from ..sources.tables import CATALOG_UPDATE, TRACK_CATALOG, read_table
-from .catalog_store import TABLES, load_catalog
+from .catalog_store import TABLES, build_catalog, load_catalog
 
 
 def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def catalog_load(spark: SparkSession, root: str) -> DataFrame:
 def _genre_job(fn, **kw):
     def job(spark: SparkSession, root: str) -> DataFrame:
         c = load_catalog(spark, root)
-        return fn(c.tracks, c.genres, genre_rows=c.counts["genres"], **kw)
+        return fn(c.tracks, c.genres, **kw)
     job.__doc__ = fn.__doc__
     return job
 
@@ -98,7 +98,7 @@ def catalog_home(spark: SparkSession, root: str) -> DataFrame:
     tops = long_form(cat.top_tracks(c.tracks), "top_tracks", "track_name",
                      ["popularity", "energy", "danceability"],
                      [F.col("popularity").desc_nulls_last(), F.col("track_name").asc_nulls_last()])
-    prof = long_form(cat.genre_profile(c.tracks, c.genres, genre_rows=c.counts["genres"]), "genre_profile",
+    prof = long_form(cat.genre_profile(c.tracks, c.genres), "genre_profile",
                      "genre_name", ["avg_popularity", "avg_energy", "avg_danceability"],
                      [F.col("avg_popularity").desc_nulls_last(), F.col("genre_name").asc()])
     counts = spark.createDataFrame(
@@ -125,7 +125,7 @@ def catalog_reload(spark: SparkSession, root: str) -> DataFrame:
     """Apply `catalog_update` to a freshly stored catalog as insert-if-absent
     and return the added tracks. The delivery is then applied a second time,
     which must add nothing."""
-    catalog = load_catalog(spark, root, reuse=False)
+    catalog = build_catalog(spark, root)
     incoming = etl.clean_catalog(read_table(spark, root, CATALOG_UPDATE))
     added = apply_update(spark, catalog.root, incoming, fresh_path(spark, "reload-added"))
     again = apply_update(spark, catalog.root, incoming, fresh_path(spark, "reload-again"))

@@ -4,7 +4,7 @@
 before tracks and track_artists, so every stored reference points at a stored
 row. Later jobs read the stored Parquet tables instead of redoing the ETL, the
 way the service's dashboard reads its warehouse. Within one application a
-stored catalog is reused for the same source folder.
+stored catalog is reused as long as the source files stay the same.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import etl
 from ..session import fresh_path
-from ..sources.tables import TRACK_CATALOG, read_table
+from ..sources.tables import TRACK_CATALOG, read_table, table_path
 
 TABLES = ("genres", "artists", "tracks", "track_artists")
 
@@ -69,20 +70,32 @@ def store_catalog(spark: SparkSession, raw: DataFrame, root: str) -> Catalog:
     return open_catalog(spark, root)
 
 
-_STORED: dict[tuple[str, str], Catalog] = {}
+_STORED: dict[tuple[str, str], tuple[tuple, Catalog]] = {}
+
+
+def input_state(spark: SparkSession, path: str) -> tuple:
+    """Number, size and a digest of the names and times of a dataset's files;
+    it changes whenever the dataset is written again. Contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    named = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.select("path", "length", "modificationTime").agg(F.count(F.lit(1)), F.sum("length"), F.sum(named)).first())
 
 
 def load_catalog(spark: SparkSession, source_root: str, reuse: bool = True) -> Catalog:
     """The catalog built from `<source_root>/track_catalog.parquet`.
 
-    With `reuse`, a catalog already stored by this application for the same
-    source folder is returned instead of being rebuilt; without it a new
-    catalog is always built (and kept for later reuse if none was).
-    """
+    With `reuse`, a catalog that this application has built from the same files
+    is returned; if they have changed since, or without `reuse`, it is built
+    anew and takes the older one's place."""
     key = (spark.sparkContext.applicationId, source_root.rstrip("/"))
-    if reuse and key in _STORED:
-        return _STORED[key]
-    raw = read_table(spark, source_root, TRACK_CATALOG)
-    catalog = store_catalog(spark, raw, fresh_path(spark, "catalog"))
-    _STORED.setdefault(key, catalog)
+    state = input_state(spark, table_path(source_root, TRACK_CATALOG))
+    if reuse and key in _STORED and _STORED[key][0] == state:
+        return _STORED[key][1]
+    catalog = build_catalog(spark, source_root)
+    _STORED[key] = state, catalog
     return catalog
+
+
+def build_catalog(spark: SparkSession, source_root: str) -> Catalog:
+    """A new stored catalog that no other job sees, for changing it."""
+    return store_catalog(spark, read_table(spark, source_root, TRACK_CATALOG), fresh_path(spark, "catalog"))

@@ -64,4 +64,4 @@ def unmatched_played_tracks(spark: SparkSession, root: str) -> DataFrame:
 def genre_listening_hours(spark: SparkSession, root: str) -> DataFrame:
     c = load_catalog(spark, root)
     clean = clean_plays(spark, root, keep=("track_uri",))
-    return P.genre_listening_hours(clean, c.tracks, c.genres, genre_rows=c.counts["genres"])
+    return P.genre_listening_hours(clean, c.tracks, c.genres)

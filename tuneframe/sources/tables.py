@@ -14,6 +14,9 @@ ACCESS_LOG = "access_log"
 ARCHIVE_FILES = "archive_files"
 APP_REQUESTS = "app_requests"
 
+# Session setting for inputs of a few large files; see `spread`.
+INPUT_PARTITIONS = "spark.tuneframe.inputPartitions"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -24,11 +27,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster has
-    cores (a single unsplittable file), so expensive per-row parsing runs in
-    parallel. Large multi-file inputs already scan in many partitions and are
-    returned unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal the rows out to as many partitions as `INPUT_PARTITIONS` says, for
+    tables that are one file which Spark can't split. Without the setting the
+    scan stays as it is, without a shuffle."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

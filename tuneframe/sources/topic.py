@@ -9,8 +9,9 @@ written as a number, gives null, as does a missing field or a JSON null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 # Text fields of a play event, in output order.
 TEXT_FIELDS = (
@@ -50,12 +51,24 @@ def json_flag(v: Column, field: str) -> Column:
     return F.when(json_type(v, field) == "BOOLEAN", F.try_variant_get(v, f"$.{field}", "boolean"))
 
 
+# Follows the value inside an array, so that text after the value is noticed:
+# the parser itself stops at the end of the first value.
+_END = "end of the message"
+
+
+def parse_message(value: str | Column = "value") -> Column:
+    """The text as an array of its JSON value and an end mark; null if broken."""
+    text = F.col(value) if isinstance(value, str) else value
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+
+
 def is_json_object(value: str | Column = "value", parsed: Column | None = None) -> Column:
-    """True when the text parses as JSON and opens with `{` (after JSON white
-    space), that is when it is one JSON object."""
+    """True when the text is one JSON object with nothing but white space around
+    it. `parsed` is its `parse_message`, if that is at hand."""
     text = F.col(value) if isinstance(value, str) else value
-    v = parsed if parsed is not None else F.try_parse_json(text)
-    return v.isNotNull() & text.rlike(r"^[ \t\r\n]*[{]")
+    v = parsed if parsed is not None else parse_message(text)
+    ended = F.coalesce(F.try_variant_get(v, "$[1]", "string") == _END, F.lit(False))
+    return ended & text.rlike(r"(?s)^[ \t\r\n]*[{].*[}][ \t\r\n]*$")
 
 
 def play_fields(v: Column) -> list[Column]:
@@ -74,9 +87,11 @@ def replay_events(messages: DataFrame, extra_fields: dict | None = None) -> Data
     one-element `inline` generator: filters on them cannot be pushed below a
     generator, so later predicates never re-run the parse.
     """
-    parsed = messages.select(*MESSAGE_KEYS, "value", F.try_parse_json("value").alias("_v"))
-    v = F.col("_v")
-    decoded = is_json_object("value", v)
+    # JSON parsers keep the last of repeated keys.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = messages.select(*MESSAGE_KEYS, "value", parse_message().alias("_message"))
+    decoded = is_json_object("value", F.col("_message"))
+    v = F.when(decoded, F.try_variant_get("_message", "$[0]", "variant"))
     getters = {"text": json_text, "whole": json_whole, "flag": json_flag}
     extra = [getters[kind](v, field).alias(name) for name, (field, kind) in (extra_fields or {}).items()]
     fields = F.struct(decoded.alias("decoded"), *play_fields(v), *extra)
@@ -84,9 +99,13 @@ def replay_events(messages: DataFrame, extra_fields: dict | None = None) -> Data
 
 
 def publish(events: DataFrame, path: str, value: str | Column = "value", key: Column | None = None,
-            fmt: str = "parquet", options: dict | None = None) -> None:
+            fmt: str = "parquet", options: dict | None = None, checkpoint: str | None = None,
+            trigger: dict | None = None) -> StreamingQuery | None:
     """Append events to a topic as keyless (or keyed) UTF-8 messages.
 
+    Streaming events are published by a query that keeps its progress in
+    `checkpoint` and is returned; by default it ends when all input is read.
+
     With `fmt='kafka'`, `options` carries `kafka.bootstrap.servers` and
     `topic`; other formats write the same (key, value) rows to `path`, which
     is how the jobs are exercised without a broker.
@@ -94,6 +113,9 @@ def publish(events: DataFrame, path: str, value: str | Column = "value", key: Co
     v = F.col(value) if isinstance(value, str) else value
     k = key if key is not None else F.lit(None).cast("binary")
     rows = events.select(k.cast("binary").alias("key"), F.encode(v, "UTF-8").alias("value"))
+    if events.isStreaming:
+        stream = rows.writeStream.format(fmt).options(**(options or {})).option("checkpointLocation", checkpoint)
+        return stream.trigger(**(trigger or {"availableNow": True})).start(None if fmt == "kafka" else path)
     writer = rows.write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         writer.save()
@@ -101,6 +123,21 @@ def publish(events: DataFrame, path: str, value: str | Column = "value", key: Co
         writer.mode("append").save(path)
 
 
+def messages_of(records: DataFrame) -> DataFrame:
+    """Messages (`topic_partition`, `msg_offset`, `published_at`, `value`) from the
+    records of a Kafka source."""
+    return records.select(
+        F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("published_at"), F.decode("value", "UTF-8").alias("value"))
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, stream: bool = False) -> DataFrame:
+    """A Kafka topic from its earliest offset, as a batch or as a stream."""
+    reader = spark.readStream if stream else spark.read
+    return messages_of(reader.format("kafka").options(**{
+        "kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}).load())
+
+
 def read_published(spark, path: str, fmt: str = "parquet") -> DataFrame:
     """Messages of a file-backed topic, value decoded from UTF-8."""
     return spark.read.format(fmt).load(path).select(

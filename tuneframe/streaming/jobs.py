@@ -37,14 +37,14 @@ def archive_logs(lines: DataFrame, archive_root: str, checkpoint: str, trigger:
     writer = (
         out.writeStream.format("text").partitionBy("dt")
         .option("path", archive_root).option("checkpointLocation", checkpoint)
-        .option("maxRecordsPerFile", ARCHIVE_MAX_LINES).outputMode("append")
+        .option("maxRecordsPerFile", ARCHIVE_MAX_LINES).option("lineSep", "\n").outputMode("append")
     )
     return _trigger(writer, trigger or {"processingTime": ARCHIVE_ROLL}).start()
 
 
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """The archived lines with their day folder, through the sink's log."""
-    return spark.read.text(archive_root).select(F.col("dt").cast("date").alias("dt"), F.col("value").alias("line"))
+    return spark.read.text(archive_root, lineSep="\n").select(F.col("dt").cast("date").alias("dt"), F.col("value").alias("line"))
 
 
 def ingest_plays(messages: DataFrame, plays_path: str, quarantine_path: str, checkpoint: str,
