@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.graph import star_links
 from ..session import fresh_path
 from .arrow_text import RollingHash, bound_batches, mix, powers, slices, text_bytes
-from .components import star_links
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
