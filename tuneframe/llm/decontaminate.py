@@ -105,17 +105,17 @@ def phrase_matches(index: DataFrame, terms: DataFrame, path: str) -> DataFrame:
     return whole.union(starts.where("size <= 2").select(*whole.columns))
 
 
-def proximity_matches(index: DataFrame, benchmark: DataFrame, slack: int = 10) -> DataFrame:
-    """(doc_id, version, item_id): documents in which an item's two rarest terms
-    stand as far apart as in the item, give or take `slack` words."""
+def proximity_matches(index: DataFrame, benchmark: DataFrame, slack: int = 10, rarest_terms: int = 4) -> DataFrame:
+    """(doc_id, version, item_id): documents in which two of an item's
+    `rarest_terms` stand as far apart as in the item, give or take `slack` words."""
     listed = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), words(F.col("text")).alias("all"))
     terms = listed.where("size(all) > 2").select(
         "item_id", "item", F.posexplode(F.slice(_terms(F.col("all")), 1, F.size("all") - 1)).alias("place", "pair")).select(
         "item_id", "item", "place", F.xxhash64("pair.word", "pair.next").alias("term"))
     rarest = Window.partitionBy("item").orderBy("count", "place")
-    two = terms.dropDuplicates(["item", "term"]).join(index.groupBy("term").count(), "term").withColumn(
-        "rank", F.row_number().over(rarest)).where("rank <= 2").drop("count")
-    seen = index.join(two, "term").select(
+    few = terms.dropDuplicates(["item", "term"]).join(index.groupBy("term").count(), "term").withColumn(
+        "rank", F.row_number().over(rarest)).where(F.col("rank") <= rarest_terms).drop("count")
+    seen = index.join(few, "term").select(
         *DOC, "item_id", "item", "rank", (F.col("position") - F.col("place")).alias("start"))
     along = Window.partitionBy(*DOC, "item").orderBy("start", "rank")
     return seen.select(*DOC, "item_id", "rank", "start", F.lag("rank").over(along).alias("before_rank"),
