@@ -32,7 +32,11 @@ from .suffix_sort import as_words, sort_strings
 GRAM = 20
 LAST_ID = 2 ** 63 - 1  # stands for a null doc_id: later than all others
 BUCKET_BYTES = 48_000_000  # text whose entries one task matches at a time
+# Suffixes take far more room than entries, so they are sorted in smaller parts.
+FINER = 8
 PLACE = np.uint64((1 << 32) - 1)
+# Runs are only compared under one anchor; with its 32 bits these are enough.
+RUN_BITS = np.uint64((1 << 48) - 1)
 
 
 def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -63,7 +67,7 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     begins = np.flatnonzero(new)
     first, last = starts[begins], starts[np.append(begins[1:], len(starts)) - 1]
     text = np.searchsorted(offsets, first, side="right") - 1
-    return text, first, last, grams[anchor[begins]], hashes.of(first, last + length)
+    return text, first, last, grams[anchor[begins]], hashes.of(first, last + length) & RUN_BITS
 
 
 def _binary_rows(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -79,7 +83,7 @@ def _ids(part: pa.RecordBatch) -> np.ndarray:
     return part.column("doc_id").fill_null(LAST_ID).to_numpy(zero_copy_only=False)
 
 
-ENTRY = np.dtype([("anchor", "<u4"), ("run", "<u8"), ("doc", "<u2")])
+ENTRY = np.dtype([("anchor", "<u4"), ("run", "<u4"), ("run_high", "<u2"), ("doc", "<u2")])
 ENTRIES = "bucket int, doc_id long, removed binary, docs binary, entries binary"
 FINDINGS = "doc_id long, removed binary, disputed binary"
 
@@ -104,7 +108,8 @@ def _describe(length: int, buckets: int):
             bucket = (anchor >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             entries = np.zeros(len(order), ENTRY)
-            entries["anchor"], entries["run"], entries["doc"] = anchor[order] & PLACE, whole[order], text[order]
+            entries["anchor"], entries["doc"] = anchor[order] & PLACE, text[order]
+            entries["run"], entries["run_high"] = whole[order] & PLACE, whole[order] >> np.uint64(32)
             numbers, packed = _binary_rows(bucket[order].astype(np.int64), entries)
             yield _batch(ENTRIES, bucket=numbers, docs=pa.array([ids.tobytes()] * len(numbers), pa.binary()), entries=packed)
     return run
@@ -147,7 +152,8 @@ def _match(rows: list[dict]) -> Iterator[pa.RecordBatch]:
     under the same anchor; of equal runs only the earliest is disputed."""
     entries = [np.frombuffer(row["entries"], ENTRY) for row in rows]
     doc = np.concatenate([np.frombuffer(row["docs"], np.int64)[part["doc"]] for row, part in zip(rows, entries)])
-    anchor, whole = (np.concatenate([part[name] for part in entries]) for name in ("anchor", "run"))
+    anchor, low, high = (np.concatenate([part[name] for part in entries]) for name in ("anchor", "run", "run_high"))
+    whole = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
     order = np.lexsort((doc, whole, anchor))
     doc, anchor, whole = doc[order], anchor[order], whole[order]
     new_anchor, new_run = np.ones(len(doc), bool), np.ones(len(doc), bool)
@@ -298,11 +304,11 @@ def remove_repeated(docs: DataFrame, length: int = 50) -> DataFrame:
     known = found.groupBy(F.col("doc_id").alias("known_id")).agg(
         F.collect_list("removed").alias("removed"), F.collect_list("disputed").alias("disputed"))
     texts.join(known, F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("known_id"), "left").select(
-        "doc_id", "text", "removed", "disputed").mapInArrow(_mark(length), MARKED).write.parquet(f"{path}/marked")
+        "doc_id", "text", "removed", "disputed").mapInArrow(_mark(length), MARKED).write.parquet(f"{path}/marked", compression="zstd")
     marked = spark.read.parquet(f"{path}/marked")
     open_ = marked.where("text is not null")
-    edges = _by_bucket(open_.select("doc_id", "version", "text", "disputed").mapInArrow(_passages(length, buckets), PASSAGES),
-                       buckets, _compare(length), EDGES)
+    edges = _by_bucket(open_.select("doc_id", "version", "text", "disputed").mapInArrow(_passages(length, FINER * buckets), PASSAGES),
+                       FINER * buckets, _compare(length), EDGES)
     edges = edges.groupBy(F.col("doc_id").alias("edge_id"), "version").agg(F.collect_list("ranges").alias("edges"))
     completed = open_.join(edges.withColumnRenamed("version", "edge_version"), (
         F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("edge_id")) & (F.col("version") == F.col("edge_version")), "left").select(
