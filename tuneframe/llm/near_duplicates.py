@@ -8,7 +8,7 @@ root of the number of tables.
 
 Documents with one and the same set are folded first, so thousands of copies
 count as one. In each bucket all members are compared with a few pivots rather
-than with each other; buckets whose members are not yet one component get more
+than with each other; buckets whose members are not yet one component get new
 pivots in the next round, until a round finds no new link. Every link is
 confirmed on the full sets.
 """
@@ -28,6 +28,10 @@ from ..operators.graph import star_links
 from ..session import fresh_path
 from .arrow_text import RollingHash, bound_batches, mix, powers, slices, text_bytes
 
+# All members of a bucket up to this size are compared with each other; larger
+# ones get so many pivots in each round.
+SMALL, PIVOTS = 16, 4
+
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -197,15 +201,16 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame | None:
     """Stars (a, b) over set names: b is the smallest name of a's component.
 
     The first round compares every member with the bucket's lead. Later ones
-    take more and more pivots at random from buckets that still hold several
-    components; a bucket no larger than the number of pivots is then done."""
+    take new pivots at random from buckets that still hold several components;
+    small buckets are done after the second. Members of one component are never
+    compared, so the pairs of a round grow with the members that are left."""
     path = fresh_path(docs.sparkSession, "near-duplicates")
     members = _stored_buckets(docs, nodes, rule, f"{path}/buckets").withColumn("root", F.col("node"))
     sets = _stored_sets(docs, members, rule, f"{path}/sets")
-    stars, pivots = None, 1
+    stars, round_ = None, 1
     while True:
-        chance = F.abs(F.xxhash64("node", F.lit(pivots)) % 1_000_000) / 1_000_000
-        chosen = F.col("lead") if pivots == 1 else (F.col("size") <= pivots) | (chance * F.col("size") < pivots)
+        chance = F.abs(F.xxhash64("node", F.lit(round_)) % 1_000_000_007) / 1_000_000_007
+        chosen = F.col("lead") if round_ == 1 else (F.col("size") <= SMALL) | (chance * F.col("size") < PIVOTS)
         pivot = members.where(chosen).select(
             "bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("pivot_n"))
         pairs = members.join(pivot, "bucket").where(
@@ -215,16 +220,16 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame | None:
         found = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                  .select("a", "b", "left", "right")
                  .mapInArrow(_confirm(rule.percent), "a binary, b binary").checkpoint())
-        if found.isEmpty() and pivots > 1:
+        if found.isEmpty() and round_ > 1:
             return stars
         if not found.isEmpty():
             stars = star_links(found if stars is None else found.union(stars))
             members = members.drop("root").join(stars.toDF("node", "root"), "node", "left").withColumn(
                 "root", F.coalesce("root", "node"))
-        divided = members.where(F.col("size") > pivots + 1).groupBy("bucket").agg(
+        divided = members.where(F.col("size") > (2 if round_ == 1 else SMALL)).groupBy("bucket").agg(
             F.min(F.xxhash64("root")).alias("low"), F.max(F.xxhash64("root")).alias("high")).where("low <> high")
         members = members.join(divided.select("bucket"), "bucket", "left_semi").checkpoint()
-        pivots *= 4
+        round_ += 1
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
