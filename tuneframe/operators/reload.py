@@ -26,6 +26,25 @@ def first_per_id(incoming: DataFrame, order: str = "line_no") -> DataFrame:
     return best.select("id", "_r.*")
 
 
+def catalog_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What a raw delivery says differently about ids of the raw catalog: one row
+    per id and column whose cleaned values differ, with both uncleaned texts.
+
+    A reload keeps the stored values, so this is the only place they show."""
+    columns = etl.TYPED_ORDER[1:]
+
+    def cells(raw: DataFrame, side: str) -> DataFrame:
+        both = [F.struct(F.col(c).alias("text"), etl.typed_column(c).alias("value")).alias(c) for c in columns]
+        return raw.select("id", F.struct(*both).alias(side))
+
+    differing = F.array(*[
+        F.when(~F.col(f"old.{c}.value").eqNullSafe(F.col(f"new.{c}.value")), F.struct(
+            F.lit(c).alias("column_name"), F.col(f"old.{c}.text").alias("old_value"), F.col(f"new.{c}.text").alias("new_value")))
+        for c in columns])
+    return cells(stored, "old").join(cells(first_per_id(delivered), "new"), "id").select(
+        "id", F.inline(F.filter(differing, lambda one: one.isNotNull())))
+
+
 def new_names(names: DataFrame, name_col: str, stored: DataFrame, stored_name: str, stored_id: str,
               out_name: str, out_id: str) -> DataFrame:
     """Names (case and accents ignored) not yet stored, spelled by their

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog as cat
 from ..operators import etl, quality
 from ..operators.reload import apply_update
+from ..operators.reload import catalog_changes as find_changes
 from ..session import fresh_path
 from ..sources.tables import CATALOG_UPDATE, TRACK_CATALOG, read_table
 from .catalog_store import TABLES, build_catalog, load_catalog
@@ -121,6 +122,11 @@ def check_catalog(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_catalog(c.genres, c.artists, c.tracks, c.track_artists)
 
 
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored values that `catalog_update` would change if reloads overwrote."""
+    return find_changes(read_table(spark, root, TRACK_CATALOG), read_table(spark, root, CATALOG_UPDATE))
+
+
 def catalog_reload(spark: SparkSession, root: str) -> DataFrame:
     """Apply `catalog_update` to a freshly stored catalog as insert-if-absent
     and return the added tracks. The delivery is then applied a second time,

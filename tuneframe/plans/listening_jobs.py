@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import listening as L
 from ..operators import plays as P
+from ..session import fresh_path
 from ..sources.tables import PLAY_MESSAGES, read_table, spread
 from ..sources.topic import replay_events as decode
 from .catalog_store import load_catalog
@@ -49,6 +50,35 @@ approx_listeners_per_artist = _clean_job(P.approx_listeners_per_artist, keep=("u
 approx_play_quantiles = _clean_job(P.approx_play_quantiles)
 
 
+listening_streaks = _clean_job(P.listening_streaks, keep=("username",))
+artist_share_by_year = _clean_job(P.artist_share_by_year)
+
+
+def platform_skip_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Skips by platform and by the reason a play started."""
+    plays = decode(messages(spark, root), {"reason_start": ("reason_start", "text")})
+    return P.platform_skip_rates(L.clean_plays(plays, keep=("reason_start",)))
+
+
+def _stored_matches(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    path = fresh_path(spark, "matched-plays")
+    clean = clean_plays(spark, root, keep=("track_uri", "username"))
+    P.match_plays(clean, c.tracks, c.track_artists, c.artists, keep=("username",)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def match_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Link every music play to its catalog track and store the links, as the
+    base for analyses that need both."""
+    return _stored_matches(spark, root).drop("username")
+
+
+def listener_taste(spark: SparkSession, root: str) -> DataFrame:
+    """Audio profile of each listener, comparable with the artist profiles."""
+    return P.listener_taste(_stored_matches(spark, root), load_catalog(spark, root).tracks)
+
+
 def recent_plays(spark: SparkSession, root: str) -> DataFrame:
     return L.recent_plays(replay_events(spark, root))
 
