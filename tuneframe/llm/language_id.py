@@ -123,8 +123,12 @@ def sample_excerpts(labelled: DataFrame, per_language: int, most_languages: int)
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.char_length("text") - WINDOW, F.lit(1)))
     cut = known.select("lang", F.xxhash64("doc_id", "text").alias("order"),
                        F.substr("text", (place + 1).cast("int"), F.lit(WINDOW)).alias("excerpt"))
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).select("lang")
-    chosen = cut.join(F.broadcast(common), "lang").withColumn(
+    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    # `order` is evenly spread, so the first documents of a language lie in a known
+    # part of its range. Only about twice as many as wanted are sent to be ranked.
+    place_in_order = F.col("order") / 2.0 ** 64 + 0.5
+    likely = cut.join(F.broadcast(common), "lang").where(place_in_order * F.col("count") < 2 * per_language + 50)
+    chosen = likely.withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "excerpt"))).where(F.col("rank") <= per_language)
     return sorted((row.lang, row.excerpt) for row in chosen.select("lang", "excerpt").collect())
 
