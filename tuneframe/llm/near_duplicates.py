@@ -7,9 +7,9 @@ key names one bucket of a hash table. `halves` keys on each side thus serve
 root of the number of tables.
 
 Documents with one and the same set are folded first, so thousands of copies
-count as one. In each bucket all members are compared with a few pivots rather
-than with each other; buckets whose members are not yet one component get new
-pivots in the next round, until a round finds no new link. Every link is
+count as one. In each bucket all members are compared with the first one rather
+than with each other; those that this leaves in other components are compared
+with new pivots in each round, until a round finds no new link. Every link is
 confirmed on the full sets.
 """
 
@@ -21,15 +21,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import star_links
 from ..session import fresh_path
 from .arrow_text import RollingHash, bound_batches, mix, powers, slices, text_bytes
 
-# All members of a bucket up to this size are compared with each other; larger
-# ones get so many pivots in each round.
+# Strays are compared with all members of a bucket up to this size; larger ones
+# get so many pivots in each round.
 SMALL, PIVOTS = 16, 4
 
 SPACES = np.zeros(256, bool)
@@ -178,12 +178,13 @@ def _buckets(nodes: DataFrame, rule: Rule) -> DataFrame:
 
 def _stored_buckets(docs: DataFrame, nodes: DataFrame, rule: Rule, path: str) -> DataFrame:
     """Members of all buckets with two sets or more, with the bucket's size and
-    whether this one has its smallest doc_id (`lead`)."""
+    the name and size of its first set (`lead`, `lead_n`)."""
     buckets = _buckets(nodes, rule)
-    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("lead_id")).where("size > 1")
+    crowded = buckets.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.min(F.struct("node", "n_shingles")).alias("first")).where("size > 1")
     buckets.join(crowded, "bucket").select(
-        "bucket", "node", "doc_id", "n_shingles", "size", F.col("doc_id").eqNullSafe(F.col("lead_id")).alias("lead"),
-    ).write.parquet(path)
+        "bucket", "node", "doc_id", "n_shingles", "size", F.col("first.node").alias("lead"),
+        F.col("first.n_shingles").alias("lead_n")).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -197,38 +198,58 @@ def _stored_sets(docs: DataFrame, members: DataFrame, rule: Rule, path: str) ->
     return docs.sparkSession.read.parquet(path)
 
 
-def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame | None:
-    """Stars (a, b) over set names: b is the smallest name of a's component.
+def _pair(one: str, two: str) -> list[Column]:
+    return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
 
-    The first round compares every member with the bucket's lead. Later ones
-    take new pivots at random from buckets that still hold several components;
-    small buckets are done after the second. Members of one component are never
-    compared, so the pairs of a round grow with the members that are left."""
+
+def _rooted(rows: DataFrame, stars: DataFrame, node: str, root: str) -> DataFrame:
+    """`rows` with the name of the component that `node` is in."""
+    known = stars.select(F.col("a").alias(node), F.col("b").alias("_root"))
+    return rows.join(known, node, "left").withColumn(root, F.coalesce("_root", node)).drop("_root")
+
+
+def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
+    """Stars (a, b): b is the smallest name of a's component.
+
+    First every member is compared with its bucket's lead. Only strays, members
+    that are not in their lead's component, go on from there. They are compared
+    with all members of a small bucket, once, and with a few pivots of a large
+    one in each round: some drawn from all members, some from its strays. Pairs
+    thus grow with the strays, not with the square of a bucket."""
     path = fresh_path(docs.sparkSession, "near-duplicates")
-    members = _stored_buckets(docs, nodes, rule, f"{path}/buckets").withColumn("root", F.col("node"))
+    members = _stored_buckets(docs, nodes, rule, f"{path}/buckets")
     sets = _stored_sets(docs, members, rule, f"{path}/sets")
-    stars, round_ = None, 1
+
+    def similar_size(one: str, two: str) -> Column:
+        return 100 * F.least(one, two) >= rule.percent * F.greatest(one, two)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (pairs.distinct().join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+                .select("a", "b", "left", "right").mapInArrow(_confirm(rule.percent), "a binary, b binary").checkpoint())
+
+    others = members.where("node <> lead")
+    found = confirmed(others.where(similar_size("n_shingles", "lead_n")).select(*_pair("node", "lead")))
+    stars = star_links(found)
+    strays = others.withColumns({"a": F.least("node", "lead"), "b": F.greatest("node", "lead")}).join(
+        found, ["a", "b"], "left_anti").select("bucket", "node", "n_shingles", "size", "lead")
+    round_ = 1
     while True:
+        strays = _rooted(_rooted(strays, stars, "node", "root"), stars, "lead", "lead_root").where(
+            "root <> lead_root").drop("lead_root").checkpoint()
         chance = F.abs(F.xxhash64("node", F.lit(round_)) % 1_000_000_007) / 1_000_000_007
-        chosen = F.col("lead") if round_ == 1 else (F.col("size") <= SMALL) | (chance * F.col("size") < PIVOTS)
-        pivot = members.where(chosen).select(
-            "bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("pivot_n"))
-        pairs = members.join(pivot, "bucket").where(
-            (F.col("root") != F.col("pivot_root"))
-            & (100 * F.least("n_shingles", "pivot_n") >= rule.percent * F.greatest("n_shingles", "pivot_n"))
-        ).select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        found = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-                 .select("a", "b", "left", "right")
-                 .mapInArrow(_confirm(rule.percent), "a binary, b binary").checkpoint())
-        if found.isEmpty() and round_ > 1:
+        counts = strays.groupBy("bucket").agg(F.count(F.lit(1)).alias("strays"))
+        drawn = members.where((F.col("size") <= SMALL) | (chance * F.col("size") < PIVOTS)).join(counts, "bucket", "left_semi")
+        own = strays.where(F.col("size") > SMALL).join(counts, "bucket").where(
+            (F.col("strays") <= SMALL) | (chance * F.col("strays") < PIVOTS))
+        columns = ["bucket", "node", "n_shingles"]
+        pivots = _rooted(drawn.select(columns).union(own.select(columns)), stars, "node", "pivot_root").select(
+            "bucket", F.col("node").alias("pivot"), F.col("n_shingles").alias("pivot_n"), "pivot_root")
+        found = confirmed(strays.join(pivots, "bucket").where(
+            (F.col("root") != F.col("pivot_root")) & similar_size("n_shingles", "pivot_n")).select(*_pair("node", "pivot")))
+        if found.isEmpty():
             return stars
-        if not found.isEmpty():
-            stars = star_links(found if stars is None else found.union(stars))
-            members = members.drop("root").join(stars.toDF("node", "root"), "node", "left").withColumn(
-                "root", F.coalesce("root", "node"))
-        divided = members.where(F.col("size") > (2 if round_ == 1 else SMALL)).groupBy("bucket").agg(
-            F.min(F.xxhash64("root")).alias("low"), F.max(F.xxhash64("root")).alias("high")).where("low <> high")
-        members = members.join(divided.select("bucket"), "bucket", "left_semi").checkpoint()
+        stars = star_links(found.union(stars))
+        strays = strays.where(F.col("size") > SMALL).drop("root")
         round_ += 1
 
 
@@ -248,15 +269,12 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.any_value("keys").alias("keys"))
     labels = nodes.select("node", "first_id")
     stars = _links(docs, nodes.withColumnRenamed("first_id", "doc_id"), rule)
-    if stars is None:
-        placed = labels.withColumnRenamed("first_id", "component_id")
-    else:
-        roots = stars.union(stars.select("b", "b").distinct()).toDF("node", "root")
-        linked = roots.join(labels, "node")
-        least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        joined = roots.join(least, "root").select("node", "component_id")
-        placed = labels.join(joined, "node", "left").select(
-            "node", F.coalesce("component_id", "first_id").alias("component_id"))
+    roots = stars.union(stars.select("b", "b").distinct()).toDF("node", "root")
+    linked = roots.join(labels, "node")
+    least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    joined = roots.join(least, "root").select("node", "component_id")
+    placed = labels.join(joined, "node", "left").select(
+        "node", F.coalesce("component_id", "first_id").alias("component_id"))
     return stored.drop("keys").join(placed, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "node", "version",
