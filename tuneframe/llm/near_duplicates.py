@@ -29,8 +29,8 @@ from ..session import fresh_path
 from .arrow_text import RollingHash, bound_batches, mix, powers, slices, text_bytes
 
 # Strays are compared with all members of a bucket up to this size; larger ones
-# get so many pivots in each round.
-SMALL, PIVOTS = 16, 4
+# get so many pivots in the first round and four times as many in each later one.
+SMALL, PIVOTS = 16, 16
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -213,9 +213,9 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
 
     First every member is compared with its bucket's lead. Only strays, members
     that are not in their lead's component, go on from there. They are compared
-    with all members of a small bucket, once, and with a few pivots of a large
-    one in each round: some drawn from all members, some from its strays. Pairs
-    thus grow with the strays, not with the square of a bucket."""
+    with all members of a small bucket, once, and with pivots of a large one in
+    each round: some drawn from all members, some from its strays. Rounds go on,
+    with more pivots each time, until one finds no new link."""
     path = fresh_path(docs.sparkSession, "near-duplicates")
     members = _stored_buckets(docs, nodes, rule, f"{path}/buckets")
     sets = _stored_sets(docs, members, rule, f"{path}/sets")
@@ -237,10 +237,11 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
         strays = _rooted(_rooted(strays, stars, "node", "root"), stars, "lead", "lead_root").where(
             "root <> lead_root").drop("lead_root").checkpoint()
         chance = F.abs(F.xxhash64("node", F.lit(round_)) % 1_000_000_007) / 1_000_000_007
+        wanted = PIVOTS * 4 ** (round_ - 1)
         counts = strays.groupBy("bucket").agg(F.count(F.lit(1)).alias("strays"))
-        drawn = members.where((F.col("size") <= SMALL) | (chance * F.col("size") < PIVOTS)).join(counts, "bucket", "left_semi")
+        drawn = members.where((F.col("size") <= SMALL) | (chance * F.col("size") < wanted)).join(counts, "bucket", "left_semi")
         own = strays.where(F.col("size") > SMALL).join(counts, "bucket").where(
-            (F.col("strays") <= SMALL) | (chance * F.col("strays") < PIVOTS))
+            (F.col("strays") <= SMALL) | (chance * F.col("strays") < wanted))
         columns = ["bucket", "node", "n_shingles"]
         pivots = _rooted(drawn.select(columns).union(own.select(columns)), stars, "node", "pivot_root").select(
             "bucket", F.col("node").alias("pivot"), F.col("n_shingles").alias("pivot_n"), "pivot_root")
