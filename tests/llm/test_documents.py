@@ -21,6 +21,16 @@ def test_near_duplicates(docs, prose, rule):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_pairs_around_one_template(spark):
+    # Made-up texts: all share most of their words, but only two at a time are near.
+    template, rows = " ".join(f"common{i}" for i in range(170)), []
+    for pair in range(150):
+        own = [f"own{pair}x{i}" for i in range(45)]
+        rows += [(2 * pair, f"{template} {' '.join(own)}"), (2 * pair + 1, f"{template} {' '.join(own[:-12])} other{pair}")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {doc_id: doc_id - doc_id % 2 for doc_id, _ in rows}
+
+
 def test_one_document_of_each_group_stays(spark, docs, empty):
     rows = docs.union(docs)
     kept = near_duplicates.keep_one_of_each(rows)

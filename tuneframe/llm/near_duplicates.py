@@ -7,10 +7,11 @@ key names one bucket of a hash table. `halves` keys on each side thus serve
 root of the number of tables.
 
 Documents with one and the same set are folded first, so thousands of copies
-count as one. In each bucket all members are compared with a few pivots rather
-than with each other; buckets whose members are not yet one component get new
-pivots in the next round, until a round finds no new link. Every link is
-confirmed on the full sets.
+count as one. In each bucket all members are first compared with one of them.
+The sets of buckets whose members are not one component after that are joined
+on their rarest shingles: two sets that are near must share one of these, so no
+link among them is missed, and text that many sets have in common pairs none of
+them. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,10 +29,6 @@ from ..operators.graph import star_links
 from ..session import fresh_path
 from .arrow_text import RollingHash, bound_batches, mix, powers, slices, text_bytes
 
-# All members of a bucket up to this size are compared with each other; larger
-# ones get so many pivots in each round.
-SMALL, PIVOTS = 16, 4
-
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -197,39 +194,68 @@ def _stored_sets(docs: DataFrame, members: DataFrame, rule: Rule, path: str) ->
     return docs.sparkSession.read.parquet(path)
 
 
-def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame | None:
-    """Stars (a, b) over set names: b is the smallest name of a's component.
-
-    The first round compares every member with the bucket's lead. Later ones
-    take new pivots at random from buckets that still hold several components;
-    small buckets are done after the second. Members of one component are never
-    compared, so the pairs of a round grow with the members that are left."""
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Full sets as lists of numbers."""
+    for batch in batches:
+        packed = batch.column("shingles").to_pylist()
+        ends = np.cumsum([0, *(len(one) // 8 for one in packed)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int64)))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(name) for name in ("node", "root", "n_shingles")), lists], ["node", "root", "n_shingles", "shingles"])
+
+
+def _rare_shingles(members: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """(node, root, n_shingles, place, shingle): the rarest shingles of each member.
+
+    All sets are ordered alike, by how many members have a shingle. A near set
+    has at least `percent` of a set's shingles, so it can't lack all of the first
+    ones once they are more than the rest of the per cent."""
+    bound_batches(members.sparkSession)
+    single = members.join(sets, "node").select("node", "root", "n_shingles", "shingles").mapInArrow(
+        _listed, "node binary, root binary, n_shingles long, shingles array<long>").select(
+        "node", "root", "n_shingles", F.explode("shingles").alias("shingle"))
+    ordered = single.join(single.groupBy("shingle").count(), "shingle").groupBy("node", "root", "n_shingles").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered"))
+    most = F.floor(F.col("n_shingles") * (100 - rule.percent) / 100).cast("int") + 1
+    return ordered.select("node", "root", "n_shingles", F.posexplode(F.slice("ordered", F.lit(1), most)).alias("place", "one")).where(
+        "one.count > 1").select("node", "root", "n_shingles", "place", "one.shingle")
+
+
+def _rare_pairs(rare: DataFrame, rule: Rule) -> DataFrame:
+    """(a, b): pairs of different components that share a rare shingle and can be near."""
+    other = rare.toDF("other", "other_root", "other_n", "other_place", "shingle")
+    # The first shingle that two sets share has all further ones behind it in both.
+    shared = F.least(F.col("n_shingles") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    return rare.join(other, "shingle").where(
+        (F.col("root") < F.col("other_root"))
+        & ((100 + rule.percent) * shared >= rule.percent * (F.col("n_shingles") + F.col("other_n")))
+    ).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs (a, b) whose full sets are near."""
+    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+            .select("a", "b", "left", "right")
+            .mapInArrow(_confirm(rule.percent), "a binary, b binary").checkpoint())
+
+
+def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
+    """Stars (a, b) over set names: b is the smallest name of a's component."""
     path = fresh_path(docs.sparkSession, "near-duplicates")
-    members = _stored_buckets(docs, nodes, rule, f"{path}/buckets").withColumn("root", F.col("node"))
+    members = _stored_buckets(docs, nodes, rule, f"{path}/buckets")
     sets = _stored_sets(docs, members, rule, f"{path}/sets")
-    stars, round_ = None, 1
-    while True:
-        chance = F.abs(F.xxhash64("node", F.lit(round_)) % 1_000_000_007) / 1_000_000_007
-        chosen = F.col("lead") if round_ == 1 else (F.col("size") <= SMALL) | (chance * F.col("size") < PIVOTS)
-        pivot = members.where(chosen).select(
-            "bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("pivot_n"))
-        pairs = members.join(pivot, "bucket").where(
-            (F.col("root") != F.col("pivot_root"))
-            & (100 * F.least("n_shingles", "pivot_n") >= rule.percent * F.greatest("n_shingles", "pivot_n"))
-        ).select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        found = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-                 .select("a", "b", "left", "right")
-                 .mapInArrow(_confirm(rule.percent), "a binary, b binary").checkpoint())
-        if found.isEmpty() and round_ > 1:
-            return stars
-        if not found.isEmpty():
-            stars = star_links(found if stars is None else found.union(stars))
-            members = members.drop("root").join(stars.toDF("node", "root"), "node", "left").withColumn(
-                "root", F.coalesce("root", "node"))
-        divided = members.where(F.col("size") > (2 if round_ == 1 else SMALL)).groupBy("bucket").agg(
-            F.min(F.xxhash64("root")).alias("low"), F.max(F.xxhash64("root")).alias("high")).where("low <> high")
-        members = members.join(divided.select("bucket"), "bucket", "left_semi").checkpoint()
-        round_ += 1
+    lead = members.where("lead").select("bucket", F.col("node").alias("pivot"), F.col("n_shingles").alias("pivot_n"))
+    pairs = members.join(lead, "bucket").where(
+        (F.col("node") != F.col("pivot"))
+        & (100 * F.least("n_shingles", "pivot_n") >= rule.percent * F.greatest("n_shingles", "pivot_n"))
+    ).select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    stars = star_links(_confirmed(pairs, sets, rule))
+    rooted = members.where("size > 2").join(stars.toDF("node", "root"), "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
+    divided = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unclear = rooted.join(divided, "bucket", "left_semi").select("node", "root", "n_shingles").distinct().checkpoint()
+    found = _confirmed(_rare_pairs(_rare_shingles(unclear, sets, rule), rule), sets, rule)
+    return star_links(found.union(stars))
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -248,15 +274,12 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.any_value("keys").alias("keys"))
     labels = nodes.select("node", "first_id")
     stars = _links(docs, nodes.withColumnRenamed("first_id", "doc_id"), rule)
-    if stars is None:
-        placed = labels.withColumnRenamed("first_id", "component_id")
-    else:
-        roots = stars.union(stars.select("b", "b").distinct()).toDF("node", "root")
-        linked = roots.join(labels, "node")
-        least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        joined = roots.join(least, "root").select("node", "component_id")
-        placed = labels.join(joined, "node", "left").select(
-            "node", F.coalesce("component_id", "first_id").alias("component_id"))
+    roots = stars.union(stars.select("b", "b").distinct()).toDF("node", "root")
+    linked = roots.join(labels, "node")
+    least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    joined = roots.join(least, "root").select("node", "component_id")
+    placed = labels.join(joined, "node", "left").select(
+        "node", F.coalesce("component_id", "first_id").alias("component_id"))
     return stored.drop("keys").join(placed, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "node", "version",
