@@ -40,6 +40,13 @@ def test_one_document_of_each_group_stays(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_unrelated_documents_with_one_id_stay(spark, prose):
+    texts = [text for _, text in prose[15:21]]
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[4]), (8, texts[4]), (9, texts[5])]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, DOCS)).collect()
+    assert Counter(map(tuple, kept)) == Counter({row: 1 for row in rows if row != (None, texts[4])})
+
+
 def test_benchmark_passages(spark, docs, prose, empty):
     items = [(1, " ".join(prose[3][1].split()[5:22])), (2, "ONE"), (3, "zwei, drei!"), (4, None), (5, "..."), (6, prose[3][1]),
              (6, "one"), (None, prose[7][1]), (8, "nothing of this kind occurs in any of these texts at all")]

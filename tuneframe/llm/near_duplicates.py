@@ -175,11 +175,11 @@ def _buckets(nodes: DataFrame, rule: Rule) -> DataFrame:
 
 def _stored_buckets(docs: DataFrame, nodes: DataFrame, rule: Rule, path: str) -> DataFrame:
     """Members of all buckets with two sets or more, with the bucket's size and
-    whether this one has its smallest doc_id (`lead`)."""
+    whether this one is the first by doc_id, then by name (`lead`)."""
     buckets = _buckets(nodes, rule)
-    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("lead_id")).where("size > 1")
+    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("doc_id", "node")).alias("first")).where("size > 1")
     buckets.join(crowded, "bucket").select(
-        "bucket", "node", "doc_id", "n_shingles", "size", F.col("doc_id").eqNullSafe(F.col("lead_id")).alias("lead"),
+        "bucket", "node", "doc_id", "n_shingles", "size", (F.col("node") == F.col("first.node")).alias("lead"),
     ).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -259,13 +259,13 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """(doc_id, n_shingles, component_id, node, version, kept), one row per row of `docs`.
+    """(doc_id, n_shingles, component_id, root, version, kept), one row per row of `docs`.
 
     `docs` has the columns doc_id (long) and text; others are ignored.
     component_id is the smallest doc_id that can be reached over links, the
-    document itself included, and `kept` marks the rows that carry it. `node`
-    names the document's set of shingles and `version` is a hash of its text. A null, empty or blank text has no
-    shingles, links with nothing and is kept. Repeated rows share a component
+    document itself included, and `kept` marks the rows that carry it. `root` names
+    the component whatever the ids are, and `version` is a hash of the text. A null,
+    empty or blank text has no shingles and no root, links with nothing and is kept. Repeated rows share a component
     and are all kept or all dropped. An empty table gives an empty result."""
     path = fresh_path(docs.sparkSession, "document-sets")
     document_sets(docs, rule).write.parquet(path)
@@ -277,12 +277,12 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     roots = stars.union(stars.select("b", "b").distinct()).toDF("node", "root")
     linked = roots.join(labels, "node")
     least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    joined = roots.join(least, "root").select("node", "component_id")
+    joined = roots.join(least, "root")
     placed = labels.join(joined, "node", "left").select(
-        "node", F.coalesce("component_id", "first_id").alias("component_id"))
+        "node", F.coalesce("root", "node").alias("root"), F.coalesce("component_id", "first_id").alias("component_id"))
     return stored.drop("keys").join(placed, "node", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "node", "version",
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "root", "version",
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -290,10 +290,12 @@ def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The rows of `docs` that remain when one document of each group stays.
 
     The one with the smallest doc_id stays; of several rows with that id, one.
-    Documents without words are all different."""
-    found = near_duplicates(docs, rule).where("kept")
-    chosen = found.groupBy(F.col("component_id").alias("_id"), F.col("node").isNull().alias("blank")).agg(
-        F.min("version").alias("_version"))
+    Documents that are not linked all stay, also if they share an id or have
+    none. Documents without words are all different; repeated rows count once."""
+    found = near_duplicates(docs, rule)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("first")
+    linked = found.where("root is not null").groupBy("root").agg(first).select("first.doc_id", "first.version")
+    chosen = linked.union(found.where("root is null").select("doc_id", "version").distinct()).toDF("_id", "_version")
     marked = docs.withColumn("_own", F.xxhash64("text"))
     kept = marked.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_version")), "left_semi")
     return kept.dropDuplicates(["doc_id", "_own"]).select(*docs.columns)
