@@ -24,6 +24,15 @@ def test_any_conversation_parses_back(turns):
     assert [turn[:2] for turn in chat_format.parse(written)] == turns
 
 
+@pytest.mark.parametrize("control", chat_format.CONTROLS)
+def test_control_strings_in_texts_are_escaped(control):
+    # A made-up turn.
+    text = f"say {control} now"
+    written = chat_format.write_turn("user", text)
+    assert control not in written.removeprefix("[INST]user[/INST]").removesuffix("</s>")
+    assert [turn[:2] for turn in chat_format.parse(written)] == [("user", text)]
+
+
 def test_conversation_digests(spark):
     # Made-up turns, out of order, with nulls.
     rows = [(1, 1, "assistant", "</s>b"), (1, 0, "user", "a"), (2, 0, None, None), (None, 5, "assistant", "é")]

@@ -1,9 +1,9 @@
 """Chat conversations as training text that can be parsed back exactly.
 
 A turn is written as `[INST]role[/INST]text</s>`. Texts may hold these control
-strings themselves, so every turn is written, parsed again and compared with its
-source; if they differ, the control strings inside it are escaped with a
-backslash after their first character. The parser is in the same state after
+strings themselves; these are escaped with a backslash after their first
+character, so that none from a text reaches a trainer. Every turn is also parsed
+again and compared with its source, and escaped if they differ. The parser is in the same state after
 every turn, so turns that survive the round trip one by one survive it in any
 sequence, and a conversation of any length is handled a turn at a time.
 """
@@ -53,8 +53,10 @@ def _recovered(formatted: str) -> list[tuple[str, str]]:
 
 
 def write_turn(role: str, text: str) -> str:
-    """One turn, escaped only where the plain form does not parse back."""
-    for form in (str, escape):
+    """One turn, escaped where it holds a control string or the plain form does
+    not parse back."""
+    held = any(control in part for part in (role, text) for control in CONTROLS)
+    for form in (escape,) if held else (str, escape):
         written = f"{OPEN}{form(role)}{MIDDLE}{form(text)}{CLOSE}"
         if _recovered(written) == [(role, text)]:
             return written
