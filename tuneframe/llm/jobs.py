@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_path
 from ..sources.tables import read_table
-from . import chat_format, decontaminate, language_id, page_text, repeated_text, secret_scan, vector_search, web_archive
+from . import chat_format, decontaminate, language_id, page_text, repeated_text, secret_scan, token_files, vector_search, web_archive
 from . import near_duplicates as near
 from . import pieces
 
@@ -78,3 +78,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_path(spark, "archives")
     web_archive.write_archives(read_table(spark, root, "pages"), f"{path}/files", f"{path}/manifest")
     return web_archive.read_archives(spark.read.parquet(f"{path}/manifest"), f"{path}/files")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document, written to binary files and read back."""
+    path = fresh_path(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_corpus(read_table(spark, root, "documents"), tokenizer, f"{path}/files", f"{path}/manifest", end_id=2)
+    return token_files.corpus_digest(token_files.read_corpus(spark.read.parquet(f"{path}/manifest"), f"{path}/files"))
