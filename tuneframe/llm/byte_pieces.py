@@ -1,35 +1,48 @@
 """Token ids of whole text columns with a byte-level tokenizer of the
 `tokenizers` library.
 
-Such a tokenizer cuts a text into words before it merges bytes. It always cuts
-in front of a space that a visible character follows, and on both sides of a
-single line break between words. The texts of an Arrow batch are cut there too,
-and only the distinct pieces go through the library; the ids of a text are those
-of its pieces in a row.
+Such a tokenizer cuts a text into words before it merges bytes, by the pattern
+of letters, digits, signs and white space. Some of those cuts can be told from
+two or three bytes: in front of a space that a visible character follows, on both
+sides of a single line break between words, and between a letter or digit and a
+sign. The texts of an Arrow batch are cut there too, and only the distinct
+pieces go through the library; the ids of a text are those of its pieces in a row.
 """
 
 from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from .arrow_text import text_bytes
 
 # Pieces whose ids a worker remembers; beyond this number it starts again.
 MOST_REMEMBERED = 1_000_000
 
+_BYTES = np.arange(256)
+_VISIBLE_ASCII = (_BYTES > 0x20) & (_BYTES < 0x7F)
 # First bytes of characters that are certainly no white space. Some characters
 # that begin with C2, E1, E2 or E3 are, so no cut is made in front of those.
-_VISIBLE = np.zeros(256, bool)
-_VISIBLE[0x21:0x7F] = True
-_VISIBLE[0xC3:] = True
-_VISIBLE[0xE1:0xE4] = False
+_VISIBLE = _VISIBLE_ASCII | ((_BYTES >= 0xC3) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3]))
+_WORD = np.array([chr(b).isalnum() and b < 0x80 for b in _BYTES])
+_SIGN = _VISIBLE_ASCII & ~_WORD & (_BYTES != ord("'"))  # an apostrophe may join what follows
+_LAST_LATIN = "ɏ"
 
 
-_VISIBLE_ASCII = _VISIBLE & (np.arange(256) < 0x80)
+def _byte_letters() -> dict[int, int]:
+    """The character by which a byte-level vocabulary writes each byte: itself
+    if it prints, else the next one from 256 on."""
+    prints = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
+    rest = [b for b in range(256) if b not in prints]
+    return {b: b for b in prints} | {b: 256 + k for k, b in enumerate(rest)}
+
+
+_LETTERS = _byte_letters()
 
 
 @lru_cache(maxsize=2)
@@ -48,17 +61,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces begin and end, the ends of the texts included."""
-    cut = np.zeros(len(data) + 1, bool)
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Whether a piece may begin at each byte."""
+    cut = np.zeros(len(data), bool)
     if len(data) > 1:
+        before, here = data[:-1], data[1:]
         visible = _VISIBLE[data]
-        cut[:-2] = (data[:-1] == 0x20) & visible[1:]
-        breaks = (data[1:] == 0x0A) & _VISIBLE_ASCII[data[:-1]]
-        cut[1:-1] |= breaks
-        cut[2:-1] |= breaks[:-1] & visible[2:]
-    cut[offsets] = True
-    return np.flatnonzero(cut)
+        cut[:-1] = (before == 0x20) & visible[1:]
+        breaks = (here == 0x0A) & _VISIBLE_ASCII[before]
+        cut[1:] |= breaks | (_WORD[before] & _SIGN[here])
+        cut[2:] |= breaks[:-1] & visible[2:]
+    return cut
+
+
+def _is_word(piece: str) -> bool:
+    """Whether a piece is one word of Latin letters, with or without a space."""
+    word = piece[1:] if piece[:1] == " " else piece
+    return word.isalpha() and max(word) <= _LAST_LATIN
 
 
 class PieceEncoder:
@@ -66,6 +85,7 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = load_tokenizer(path)
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -74,17 +94,34 @@ class PieceEncoder:
         self._starts = np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # One word needs no cutting, so it goes straight to the merges.
+        words = [piece for piece in pieces if _is_word(piece)]
+        rest = [piece for piece in pieces if not _is_word(piece)]
+        merge = self._tokenizer.model.tokenize
+        encoded = [[token.id for token in merge(word.encode().decode("latin-1").translate(_LETTERS))] for word in words]
+        encoded += [e.ids for e in self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for one in encoded for i in one), np.uint32, int(lengths.sum()))
-        self._places.update(zip(pieces, range(len(self._places), len(self._places) + len(pieces))))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
+        known = len(self._places)
+        self._places.update(zip(words + rest, range(known, known + len(pieces))))
         self._ids = np.concatenate([self._ids, ids])
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
 
+    def _whole(self, texts: pa.Array) -> np.ndarray:
+        """Texts that hold one of the tokenizer's added tokens, which may span cuts."""
+        found = np.zeros(len(texts), bool)
+        for token in self._added:
+            found |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, offsets of each text's ids); null counts as empty."""
         data, offsets = text_bytes(texts)
-        bounds = _cuts(data, offsets)
+        cut = np.append(_cuts(data), True)
+        for text in np.flatnonzero(self._whole(texts)):
+            cut[offsets[text]:offsets[text + 1]] = False
+        cut[offsets] = True
+        bounds = np.flatnonzero(cut)
         # The same bytes as an array of pieces, without a copy.
         pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
