@@ -1,5 +1,6 @@
 """Plain Python versions of what the operators compute, for small tables."""
 
+import hashlib
 import re
 import string
 from collections import defaultdict
@@ -75,3 +76,20 @@ def repeated(rows, length):
         runs = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         out.append((sum(gone), runs, bytes(b for b, g in zip(raw, gone) if not g)))
     return out
+
+
+def merkle_tree(leaves, width):
+    """(root, runs of each leaf's proof as (in front, behind)) by the definition."""
+    nodes, members = list(leaves), [[i] for i in range(len(leaves))]
+    proofs = [[] for _ in leaves]
+    while len(nodes) > 1:
+        above, joined = [], []
+        for start in range(0, len(nodes), width):
+            run = nodes[start:start + width]
+            for at, below in enumerate(members[start:start + width]):
+                for leaf in below:
+                    proofs[leaf].append((run[:at], run[at + 1:]))
+            above.append(hashlib.sha256("".join(run).encode()).hexdigest())
+            joined.append(sum(members[start:start + width], []))
+        nodes, members = above, joined
+    return nodes[0], proofs
