@@ -1,6 +1,7 @@
 """Plain Python versions of what the operators compute, for small tables."""
 
 import hashlib
+import math
 import re
 import string
 from collections import defaultdict
@@ -93,3 +94,18 @@ def merkle_tree(leaves, width):
             joined.append(sum(members[start:start + width], []))
         nodes, members = above, joined
     return nodes[0], proofs
+
+
+def hard_negatives(rows, anchors, positives=5, negatives=5, percent=80, scale=256):
+    """(anchor, positive, rank, negative, scores) over (vec_id, vector, label) rows; vec_ids may repeat."""
+    rows = [(vec_id, [math.floor(scale * x) for x in vector], label) for vec_id, vector, label in rows]
+    out = []
+    for a, (anchor, own, label) in enumerate(rows):
+        if not anchors(anchor):
+            continue
+        ranked = sorted((-sum(x * y for x, y in zip(own, v)), vec_id is None, vec_id or 0, other != label)
+                        for b, (vec_id, v, other) in enumerate(rows) if b != a and len(v) == len(own))
+        for score, unnamed, positive, _ in [r for r in ranked if not r[3]][:positives]:
+            fit = [r for r in ranked if r[3] and percent * -score <= 100 * -r[0] <= 100 * -score][:negatives]
+            out += [(anchor, None if unnamed else positive, k, None if r[1] else r[2], -score, -r[0]) for k, r in enumerate(fit, 1)]
+    return out
