@@ -83,19 +83,20 @@ def replay_events(messages: DataFrame, extra_fields: dict | None = None) -> Data
     false and null fields. `extra_fields` maps output names to
     (field, kind) pairs, kind one of text, whole or flag.
 
-    The value is parsed once per message. The decoded fields come out of a
-    one-element `inline` generator: filters on them cannot be pushed below a
-    generator, so later predicates never re-run the parse.
+    The value is parsed once per message. The object comes out of a one-element
+    `inline` generator: nothing above a generator is pushed below it, so no field
+    and no later predicate runs the parse again, and only wanted fields are taken.
     """
     # JSON parsers keep the last of repeated keys.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = messages.select(*MESSAGE_KEYS, "value", parse_message().alias("_message"))
     decoded = is_json_object("value", F.col("_message"))
-    v = F.when(decoded, F.try_variant_get("_message", "$[0]", "variant"))
+    body = F.when(decoded, F.try_variant_get("_message", "$[0]", "variant"))
+    objects = parsed.select(*MESSAGE_KEYS, F.inline(F.array(F.struct(decoded.alias("decoded"), body.alias("_object")))))
+    v = F.col("_object")
     getters = {"text": json_text, "whole": json_whole, "flag": json_flag}
     extra = [getters[kind](v, field).alias(name) for name, (field, kind) in (extra_fields or {}).items()]
-    fields = F.struct(decoded.alias("decoded"), *play_fields(v), *extra)
-    return parsed.select(*MESSAGE_KEYS, F.inline(F.array(fields)))
+    return objects.select(*MESSAGE_KEYS, "decoded", *play_fields(v), *extra)
 
 
 def publish(events: DataFrame, path: str, value: str | Column = "value", key: Column | None = None,
