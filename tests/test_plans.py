@@ -29,3 +29,14 @@ def test_plan_has_no_forbidden_operator(spark, data_root, name):
     df = JOBS[name](spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan], plan
+
+
+@pytest.mark.parametrize("name, matches", [("status_by_day", 2), ("visitor_sessions", 2), ("parse_access_log", 4)])
+def test_each_part_of_a_log_line_is_matched_once(spark, data_root, name, matches):
+    df = getattr(log_jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == matches
+
+
+def test_a_message_is_parsed_once(spark, data_root):
+    df = listening_jobs.listening_totals(spark, os.path.join(data_root, "sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
