@@ -1,11 +1,14 @@
 """Streams equal batch results across several micro-batches and a restart."""
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.fixtures import MESSAGE_SCHEMA, messages_frame, play_values
+from tuneframe.operators import artists as A
 from tuneframe.operators import listening as L
 from tuneframe.session import fresh_path
-from tuneframe.sources.topic import replay_events
+from tuneframe.sources.archive import read_archive
+from tuneframe.sources.topic import read_published, replay_events
 from tuneframe.streaming import jobs as S
 
 
@@ -61,5 +64,25 @@ def test_archive_keeps_every_line_by_ingest_day(spark):
     for _ in range(2):
         stream = spark.readStream.schema(lines.schema).parquet(f"{base}/in")
         S.archive_logs(stream, f"{base}/archive", f"{base}/ck", trigger={"availableNow": True}).awaitTermination()
-    got = sorted((r.dt, r.line) for r in S.read_archive(spark, f"{base}/archive").collect())
+    got = sorted((r.dt, r.line) for r in read_archive(spark, f"{base}/archive").collect())
     assert got == sorted((r[2].date(), r[3]) for r in rows)
+
+
+def test_activity_is_published_once_across_restarts(spark):
+    # Made-up requests, in three deliveries.
+    queries = ["jazz", "\u00a0 a\tb ", '"quoted" \\ \u2028 \U0001f3b5 {"event": 1}', " ", None, "null"]
+    views = ["Bjork", "BJ\u00d6RK", "Nobody", " Bjork", None]
+    rows = [(i, "search", q) for i, q in enumerate(queries * 2)] + [(50 + i, "artist_view", v) for i, v in enumerate(views * 2)]
+    requests = spark.createDataFrame(rows, "request_id long, kind string, arg string")
+    artists = spark.createDataFrame([(1, "Bj\u00f6rk"), (2, "Other")], "artist_id long, artist_name string")
+    base = fresh_path(spark, "test-activity")
+    for part in range(3):
+        requests.where(F.col("request_id") % 3 == part).repartition(2).write.mode("append").parquet(f"{base}/requests")
+        stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/requests")
+        S.publish_activity(stream, artists, f"{base}/topic", f"{base}/checkpoint").awaitTermination()
+    topic = read_published(spark, f"{base}/topic")
+    assert topic.where("key is not null").count() == 0
+    got = sorted(map(str, A.events_of(topic).collect()))
+    want = [("search", q.strip(), None) for q in queries if q and q.strip()] + [("artist_view", None, v) for v in views[:2]]
+    assert got == sorted(str(Row(event=e, query=q, artist=a)) for e, q, a in want * 2)
+    assert got == sorted(map(str, A.activity_events(requests, artists).drop("request_id").collect()))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import coverage
 from ..session import fresh_path
-from ..sources.tables import ACCESS_LOG, PLAY_MESSAGES, table_path
+from ..sources.archive import read_archive
+from ..sources.tables import ACCESS_LOG, PLAY_MESSAGES, read_table, table_path
 from ..streaming import jobs as S
 
 CATCH_UP = {"availableNow": True}
@@ -33,11 +35,21 @@ def run_twice(start) -> None:
             q.awaitTermination()
 
 
-def archive_logs(spark: SparkSession, root: str) -> DataFrame:
+def write_log_archive(spark: SparkSession, root: str) -> str:
+    """Archive the whole access log; returns the archive's folder."""
     base = fresh_path(spark, "log-archive")
     run_twice(lambda: S.archive_logs(table_stream(spark, root, ACCESS_LOG), f"{base}/archive", f"{base}/checkpoint",
                                      trigger=CATCH_UP))
-    return S.read_archive(spark, f"{base}/archive")
+    return f"{base}/archive"
+
+
+def archive_logs(spark: SparkSession, root: str) -> DataFrame:
+    return read_archive(spark, write_log_archive(spark, root))
+
+
+def archive_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the access log, then compare what lies in storage with it."""
+    return coverage.archive_audit(spark, write_log_archive(spark, root), read_table(spark, root, ACCESS_LOG))
 
 
 def play_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -126,10 +126,11 @@ def publish(events: DataFrame, path: str, value: str | Column = "value", key: Co
 
 def messages_of(records: DataFrame) -> DataFrame:
     """Messages (`topic_partition`, `msg_offset`, `published_at`, `value`) from the
-    records of a Kafka source."""
+    records of a Kafka source. A value that is no UTF-8 text becomes null, which
+    decodes to no play."""
     return records.select(
         F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("published_at"), F.decode("value", "UTF-8").alias("value"))
+        F.col("timestamp").alias("published_at"), F.try_validate_utf8(F.col("value").cast("string")).alias("value"))
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, stream: bool = False) -> DataFrame:

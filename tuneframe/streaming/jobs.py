@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.exprs import hours, utc_date
+from ..operators.artists import activity_events, event_message
 from ..operators.listening import clean_plays, report_aggregate, report_from_aggregate
-from ..sources.topic import MESSAGE_KEYS, is_json_object, replay_events
+from ..sources.topic import MESSAGE_KEYS, is_json_object, publish, replay_events
 
 # How often a continuously running archive job commits new files; each
 # commit starts new files, so files also roll while data keeps arriving.
@@ -42,11 +43,6 @@ def archive_logs(lines: DataFrame, archive_root: str, checkpoint: str, trigger:
     return _trigger(writer, trigger or {"processingTime": ARCHIVE_ROLL}).start()
 
 
-def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
-    """The archived lines with their day folder, through the sink's log."""
-    return spark.read.text(archive_root, lineSep="\n").select(F.col("dt").cast("date").alias("dt"), F.col("value").alias("line"))
-
-
 def ingest_plays(messages: DataFrame, plays_path: str, quarantine_path: str, checkpoint: str,
                  trigger: dict | None = None) -> list[StreamingQuery]:
     """Append decoded plays to a plays table and undecodable messages to a
@@ -64,6 +60,19 @@ def ingest_plays(messages: DataFrame, plays_path: str, quarantine_path: str, che
     return queries
 
 
+def publish_activity(requests: DataFrame, artists: DataFrame, topic: str, checkpoint: str, fmt: str = "parquet",
+                     options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the activity event of every dashboard request to a topic.
+
+    Views are checked against `artists`, the stored table as it is when the query
+    starts; after a new delivery of the catalog, restart the query from its
+    checkpoint. A file-backed topic gets every event exactly once. With
+    `fmt='kafka'` the broker may get the events of one batch again if the query
+    dies before it has noted them."""
+    messages = event_message(activity_events(requests, artists))
+    return publish(messages, topic, fmt=fmt, options=options, checkpoint=checkpoint, trigger=trigger)
+
+
 def _versioned(path: str, build):
     """foreachBatch body writing `build(batch)` as version `batch_id`."""
     def write(batch: DataFrame, batch_id: int) -> None:
