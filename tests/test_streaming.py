@@ -1,5 +1,7 @@
 """Streams equal batch results across several micro-batches and a restart."""
 
+import json
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -36,6 +38,33 @@ def test_report_stream_equals_batch_after_restart(spark):
     assert ("years", 1, "2001", 0.0) in got
 
 
+def test_report_stream_ranks_only_changed_keys(spark, monkeypatch):
+    # Made-up plays of many artists. In the third batch the leader loses time, so
+    # that an artist who was never reported and did not change comes back.
+    def play(artist, minutes):
+        return json.dumps({"ts": "2022-05-01T10:00:00Z", "master_metadata_track_name": "T", "master_metadata_album_artist_name": artist,
+                           "ms_played": minutes * 60_000, "platform": f"p{artist}"})
+
+    batches = [[play(f"a{i:02}", 100 + i) for i in range(30)], [play("a03", 500), play("new", 5)], [play("a29", -90)], [play("a00", 1)]]
+    base = fresh_path(spark, "test-report-changes")
+    src, out, ck = f"{base}/topic", f"{base}/report", f"{base}/ck"
+    ranked, all_keys = [], []
+    monkeypatch.setattr(S, "report_leaders", lambda agg: ranked.append(agg.count()) or L.report_leaders(agg))
+    stored = S._stored_measures
+    monkeypatch.setattr(S, "_stored_measures", lambda *args: all_keys.append(args[2]) or stored(*args))
+    values = []
+    for batch in batches:
+        values += batch
+        messages_frame(spark, batch).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
+        S.listening_report_stream(stream, out, ck).awaitTermination()
+        got = sorted(map(tuple, S.read_latest(spark, out).collect()))
+        assert got == sorted(map(tuple, L.listening_report(L.clean_plays(replay_events(messages_frame(spark, values)))).collect()))
+    assert all_keys == [1]  # all keys were needed once, as of the second batch
+    assert ranked[0] > 90 and max(ranked[1], ranked[3]) < 50
+    assert spark.read.parquet(out).select("version").distinct().count() == S.KEPT_VERSIONS
+
+
 def test_ingest_splits_plays_and_quarantine_once(spark):
     values = play_values() + ["[]", "", "not json"]
     msgs = messages_frame(spark, values)

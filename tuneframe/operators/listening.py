@@ -131,6 +131,9 @@ def most_skipped(clean: DataFrame, k: int = 10) -> DataFrame:
 
 # Sections of the listening report, their limits and ranking.
 TOP_SECTIONS = {"top_artists": 10, "top_tracks": 10, "platforms": 8, "skipped": 10}
+# The report's grouping keys and the section of each.
+REPORT_KEYS = {"k_artist": "top_artists", "k_track": "top_tracks", "k_year": "years", "k_hour": "hours",
+               "k_platform": "platforms", "k_skip": "skipped"}
 REPORT_COLUMNS = "section string, rank int, label string, value double"
 
 
@@ -151,26 +154,42 @@ def report_aggregate(clean: DataFrame) -> DataFrame:
         F.when(F.col("skipped") & F.col("artist").isNotNull(), F.col("artist")).alias("k_skip"),
         "ms", "is_music",
     )
-    keys = ["k_artist", "k_track", "k_year", "k_hour", "k_platform", "k_skip"]
-    sets = [[k] for k in keys] + [[]]
-    agg = keyed.groupingSets(sets, *keys).agg(
+    sets = [[k] for k in REPORT_KEYS] + [[]]
+    agg = keyed.groupingSets(sets, *REPORT_KEYS).agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n"),
         F.sum("ms").alias("ms"),
-        F.coalesce(F.sum(F.when(F.col("is_music"), F.col("ms"))), F.lit(0)).alias("music_ms"),
+        F.sum(F.when(F.col("is_music"), F.col("ms")).otherwise(0)).alias("music_ms"),
     )
+    return report_sections(agg)
+
+
+def report_sections(agg: DataFrame) -> DataFrame:
+    """(section, key, n, ms, music_ms) of grouped measures with their grouping id."""
     # grouping_id has one bit per key, set when the key is aggregated away.
-    full = (1 << len(keys)) - 1
+    full = (1 << len(REPORT_KEYS)) - 1
     section_of = F.when(F.col("_gid") == full, F.lit("totals"))
-    names = ["top_artists", "top_tracks", "years", "hours", "platforms", "skipped"]
-    for i, (k, name) in enumerate(zip(keys, names)):
-        section_of = section_of.when(F.col("_gid") == full - (1 << (len(keys) - 1 - i)), F.lit(name))
-    key_text = F.coalesce(*[F.col(k).cast("string") for k in keys])
+    for i, name in enumerate(REPORT_KEYS.values()):
+        section_of = section_of.when(F.col("_gid") == full - (1 << (len(REPORT_KEYS) - 1 - i)), F.lit(name))
+    key_text = F.coalesce(*[F.col(k).cast("string") for k in REPORT_KEYS])
     return agg.select(section_of.alias("section"), key_text.alias("key"), "n", "ms", "music_ms").where(
         (F.col("section") == "totals") | F.col("key").isNotNull()
     )
 
 
+def report_metric():
+    """What the top lists of the report rank by."""
+    return F.when(F.col("section").isin("top_artists", "top_tracks"), F.col("ms")).otherwise(F.col("n"))
+
+
+def report_leaders(agg: DataFrame) -> DataFrame:
+    """The rows of a `report_aggregate` result that its report shows."""
+    order = Window.partitionBy("section").orderBy(report_metric().desc(), "key")
+    tops = agg.where(F.col("section").isin(*TOP_SECTIONS)).withColumn("_rank", F.row_number().over(order)).where(
+        F.col("_rank") <= max(TOP_SECTIONS.values())).drop("_rank")
+    return agg.where(~F.col("section").isin(*TOP_SECTIONS)).unionByName(tops)
+
+
 def listening_report(clean: DataFrame) -> DataFrame:
     """The whole report as (section, rank, label, value) from one aggregate.
 
@@ -192,10 +211,9 @@ def report_from_aggregate(agg: DataFrame) -> DataFrame:
     ).select(F.lit("totals").alias("section"), "_r.rank", "_r.label", "_r.value")
 
     by_ms = F.col("section").isin("top_artists", "top_tracks")
-    metric = F.when(by_ms, F.col("ms")).otherwise(F.col("n"))
     value = F.when(by_ms, hours("ms")).otherwise(F.col("n").cast("double"))
     tops = agg.where(F.col("section").isin(*TOP_SECTIONS)).select(
-        "section", F.col("key").alias("label"), metric.alias("_metric"), value.alias("value")
+        "section", F.col("key").alias("label"), report_metric().alias("_metric"), value.alias("value")
     )
     w = Window.partitionBy("section").orderBy(F.col("_metric").desc(), F.col("label").asc())
     limit = F.lit(8)

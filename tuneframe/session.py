@@ -13,13 +13,15 @@ from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for: UTC wall clock, adaptive
 # execution (runtime broadcast decisions, skew splitting, partition
-# coalescing) and duplicate JSON keys tolerated as JSON parsers do.
+# coalescing), duplicate JSON keys tolerated as JSON parsers do, and streaming
+# state on the executors' disks instead of in their memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
