@@ -2,10 +2,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.fixtures import messages_frame, play_values
+from tests.fixtures import MESSAGE_SCHEMA, messages_frame, play_values
 from tuneframe.operators import listening as L
 from tuneframe.operators import plays as P
-from tuneframe.sources.topic import replay_events
+from tuneframe.sources.topic import newest_messages, replay_events
 
 
 def clean(spark, values=None, partitions=1):
@@ -67,6 +67,18 @@ def test_recent_plays_titles(spark):
     assert got == [("T", 0), ("Unknown", 1), ("Ep", 2)]
 
 
+def test_recent_plays_read_the_end_of_a_topic_only(spark):
+    # Made-up topic: partition 0 ends in 70 broken messages, partition 1 is
+    # sound, partition 2 has three messages.
+    play = '{"master_metadata_track_name": "T"}'
+    sent = [(0, o, None, play if o < 4930 else "{") for o in range(5000)] + [(1, o, None, play) for o in range(900)] + [(2, o, None, play) for o in range(3)]
+    topic = spark.createDataFrame(sent, MESSAGE_SCHEMA)
+    tail = newest_messages(topic, 10)
+    assert {r.topic_partition: r["count"] for r in tail.groupBy("topic_partition").count().collect()} == {0: 160, 1: 160, 2: 3}
+    assert rows(L.recent_plays(replay_events(tail))) == rows(L.recent_plays(replay_events(topic)))
+    assert newest_messages(topic.limit(0), 10).count() == 0
+
+
 def test_listener_reports_pick_top_artist_by_time(spark):
     c = clean(spark)
     r = P.listener_reports(c).collect()

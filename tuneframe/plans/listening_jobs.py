@@ -11,9 +11,12 @@ from ..operators import listening as L
 from ..operators import plays as P
 from ..session import fresh_path
 from ..sources.tables import PLAY_MESSAGES, read_table, spread
+from ..sources.topic import newest_messages
 from ..sources.topic import replay_events as decode
 from .catalog_store import load_catalog
 
+RECENT = 10  # plays in the recent-plays feed
+
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, PLAY_MESSAGES))
@@ -80,7 +83,8 @@ def listener_taste(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_plays(spark: SparkSession, root: str) -> DataFrame:
-    return L.recent_plays(replay_events(spark, root))
+    newest = newest_messages(read_table(spark, root, PLAY_MESSAGES), RECENT)
+    return L.recent_plays(decode(newest), RECENT)
 
 
 def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:

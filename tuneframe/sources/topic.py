@@ -99,6 +99,28 @@ def replay_events(messages: DataFrame, extra_fields: dict | None = None) -> Data
     return objects.select(*MESSAGE_KEYS, "decoded", *play_fields(v), *extra)
 
 
+def newest_messages(messages: DataFrame, count: int) -> DataFrame:
+    """The end of a topic: a range of offsets that holds the `count` newest
+    decodable messages of every partition, or all of a partition with fewer.
+
+    The ends of the partitions come from the offsets alone. From there the range
+    grows backwards, eightfold each time, until it holds enough, so only the last
+    offsets are ever decoded however long the topic is."""
+    ends = messages.groupBy("topic_partition").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")).collect()
+    span, started = 2 * count, {end["topic_partition"]: end["first"] for end in ends}
+    if not ends:
+        return messages
+    last = F.create_map(*[F.lit(x) for end in ends for x in (end["topic_partition"], end["last"])])
+    earliest = min(end["last"] for end in ends)
+    while True:
+        # The first condition is the same for all partitions and reaches the scan.
+        tail = messages.where((F.col("msg_offset") > earliest - span) & (F.col("msg_offset") > last[F.col("topic_partition")] - span))
+        found = tail.groupBy("topic_partition").agg(F.count_if(is_json_object("value")).alias("n"), F.min("msg_offset").alias("first")).collect()
+        if all(part["n"] >= count or part["first"] == started[part["topic_partition"]] for part in found):
+            return tail
+        span *= 8
+
+
 def publish(events: DataFrame, path: str, value: str | Column = "value", key: Column | None = None,
             fmt: str = "parquet", options: dict | None = None, checkpoint: str | None = None,
             trigger: dict | None = None) -> StreamingQuery | None:
