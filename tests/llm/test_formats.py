@@ -154,3 +154,54 @@ def test_page_text(spark):
     assert got == [*pages.values(), ""]
     assert [b.text for b in cut("<p>a<br>b <i>c</i>d<p>e<!-- x --><td>f")] == ["a b cd", "e", "f"]
     assert page_text.extract(table.limit(0), model).count() == 0
+
+
+def made_up_pages(count, seed):
+    """(article, page) in one layout, with marks left open for the tests to fill."""
+    rng = random.Random(seed)
+    words = [a + b for a in "ba de lo mi ru".split() for b in "nas tor vel kin".split()]
+
+    def prose(least, most):
+        return " ".join(rng.choice(words) for _ in range(rng.randint(least, most))) + "."
+
+    for _ in range(count):
+        lines = [prose(2, 6)] + [prose(15, 60) for _ in range(rng.randint(2, 6))]
+        links = "".join(f"<li><a href=x>{rng.choice(words)}</a></li>" for _ in range(rng.randint(3, 7)))
+        article = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+        yield "\n".join(lines), (f"<body BODY><MENU><ul>{links}</ul></MENU><div class=ad>{prose(5, 9)}</div><article>{article}</article>"
+                                 f"<END>&copy; {prose(3, 8)}</END></body>")
+
+
+def test_names_of_the_whole_page_do_not_hide_its_article():
+    model = page_text.fit([page.replace("MENU", "nav").replace("END", "footer") for _, page in made_up_pages(60, 1)])
+    held_out = list(made_up_pages(60, 2))
+    want = [article for article, _ in held_out]
+    for name in ("", "has-sidebar", "header-fixed", "page comments-open", "sidebar-layout"):
+        pages = [page.replace("MENU", "nav").replace("END", "footer").replace("BODY", f'class="{name}"') for _, page in held_out]
+        assert page_text.article_texts(model, pages) == want
+        framed = [page.replace("<body ", f'<body><div class="{name}" ') for page in pages]
+        assert page_text.article_texts(model, framed) == want
+    unnamed = [page.replace("MENU", "div").replace("END", "div") for _, page in held_out]
+    assert sum(a == b for a, b in zip(page_text.article_texts(model, unnamed), want)) >= 55
+
+
+def test_comments_are_no_frame_around_the_page():
+    page = "<main><p>short</p></main><section id=comments><article class=comment><p>" + "a long reply " * 50 + "</p></article></section>"
+    names = [b.names for b in cut(page)]
+    assert "comments" not in names[0] and {"comments", "comment"} <= names[1]
+
+
+def test_very_long_and_deep_pages(spark):
+    model = page_text.fit([page for _, page in made_up_pages(20, 3)], updates=60)
+    pages = ["<article>" + "".join(f"<p>Line {i} of a long article.</p>" for i in range(30_000)) + "</article>", "<div>x " * 5000]
+    sizes = []
+    run = page_text.Labeller.chances
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(page_text.Labeller, "chances", lambda self, x: sizes.append(x.nbytes) or run(self, x))
+        texts = page_text.article_texts(model, pages + ["<p>short</p>"] * 300)
+    assert len(texts) == 302 and max(sizes) < 60e6
+    assert all(len(b.names) < 10 for b in cut(pages[1]))
+    from pyspark.sql import functions as F
+    # Repeated rows, and further columns with names that the job also uses.
+    rows = spark.createDataFrame([(1, "u", pages[1])] * 2, "page_id long, url string, html string").withColumn("text", F.lit("x"))
+    assert page_text.extract(rows, model).columns == ["page_id", "url", "text"] and page_text.extract(rows, model).count() == 2

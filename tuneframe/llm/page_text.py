@@ -34,21 +34,23 @@ REST = (
 PLAIN = "html body div section span p h h1 h2 h3 h4 h5 h6 ul ol li table tr td blockquote pre dl dt dd figure figcaption b i a".split()
 KNOWN = {name: k for k, name in enumerate(dict.fromkeys(ARTICLE + REST + PLAIN))}
 OTHER_NAMES, WORDS = 16, 32
-SIZE = len(KNOWN) + OTHER_NAMES + WORDS + 4
-PAGES_AT_ONCE = 256
+SIZE = len(KNOWN) + OTHER_NAMES + WORDS + 5
+CELLS_AT_ONCE = 60_000  # blocks that the network reads at once, with the padding of shorter pages
+EXCERPT = 60  # blocks of a page that one training step reads
+RIGHTS = ("©", "(c)", "copyright")
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
-    """(block, feature): names around the block, hashed words, length, links."""
+    """(block, feature): names around the block, hashed words, length, links, rights."""
     out = np.zeros((len(blocks), SIZE), np.float32)
     words_at = len(KNOWN) + OTHER_NAMES
     for row, block in zip(out, blocks):
-        for name in block.path:
+        for name in block.names:
             row[KNOWN.get(name, -1) if name in KNOWN else len(KNOWN) + zlib.crc32(name.encode()) % OTHER_NAMES] = 1
         words = block.text.split()
         codes = np.array([hash_word(word) for word in words]) % WORDS
         row[words_at:words_at + WORDS] = np.bincount(codes, minlength=WORDS) / len(words)
-        row[-4:] = np.log1p(len(words)) / 5, block.linked, block.text[-1] in ".!?:;\"'", 1
+        row[-5:] = np.log1p(len(words)) / 5, block.linked, block.text[-1] in ".!?:;\"'", words[0].lower().startswith(RIGHTS), 1
     return out
 
 
@@ -125,42 +127,63 @@ def _stack(pages: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def is_article(path: tuple[str, ...]) -> bool:
-    """Label of a training block: inside nothing that marks the rest of a page."""
-    return not any(name in _REST for name in path)
+_REST = frozenset(REST)
 
 
-_REST = frozenset(REST)
+def article_labels(blocks: list[Block]) -> np.ndarray:
+    """Labels of a real page for training: inside nothing that marks the rest of a
+    page, in no run of links, and no rights line."""
+    links = np.array([b.linked > 0.9 for b in blocks] + [False])
+    menu = links[:-1] & (links[1:] | np.concatenate([[False], links[:-2]]))
+    return np.array([_REST.isdisjoint(b.names) and not m and not b.text.lower().startswith(RIGHTS) for b, m in zip(blocks, menu)], np.float32)
+
 
+def invented_page(texts: list[str], rng: random.Random) -> tuple[list[Block], list[bool]]:
+    """A page in a layout of its own, with labels: an article, and parts around it
+    and sometimes inside it that are marked in one of many ways, or not at all."""
+    blocks: list[Block] = []
+    labels: list[bool] = []
 
-def invented_page(texts: list[str], rng: random.Random) -> list[Block]:
-    """A page in a layout of its own: an article, and parts around it and
-    sometimes inside it that are marked in one of many ways."""
-    def part(names: tuple[str, ...], prose: bool) -> list[Block]:
-        inner = rng.choice([("p",), ("div", "p"), ("section", "p"), ()]) if prose else rng.choice([("ul", "li", "a"), ("p",), ("div",), ("span",), ()])
-        found = []
-        for _ in range(rng.randint(1, 8)):
+    def part(names: tuple[str, ...], inner: tuple[str, ...], label: bool, long: float, count: int) -> None:
+        for _ in range(count):
             words = rng.choice(texts).split()
-            size = len(words) if prose and rng.random() < 0.7 else rng.randint(1, 12)
-            path = (*names, *(inner if rng.random() < 0.9 else (rng.choice(["h1", "h2", "h3", "li", "blockquote"]),)))
-            found.append(Block(" ".join(words[:size]), path, float("a" in path)))
-        return found
+            size = len(words) if rng.random() < long else rng.randint(1, 12)
+            own = inner if rng.random() < 0.9 or "a" in inner else (rng.choice(["h1", "h2", "h3", "li", "blockquote"]),)
+            blocks.append(Block(" ".join(words[:size]), frozenset((*names, *own)), float("a" in inner)))
+            labels.append(label)
 
     outer = ("html", "body", *rng.choice([(), ("div",), ("div", "wrapper"), ("div", "container", "page")]))
     mark = rng.choice([("article",), ("main",), ("main", "article"), ("div", rng.choice(ARTICLE)), ("div", "id", rng.choice(ARTICLE)), ("div",), ()])
     tag = ["div", "section", "aside", "ul", "p", "form", "nav", "header", "footer"]
 
-    def rest() -> list[Block]:
-        name = rng.choice(REST)
-        names = (name,) if rng.random() < 0.3 else (rng.choice(tag), name)
-        return part((*outer, *names), rng.random() < 0.4)
-
-    page = [block for _ in range(rng.randint(0, 3)) for block in rest()]
+    def rest(around: tuple[str, ...] = ()) -> None:
+        kind = rng.random()
+        if kind < 0.2 and not around:  # a menu without a name
+            part((*outer, *rng.choice([(), ("div",)])), rng.choice([("ul", "li", "a"), ("p", "a"), ("a",)]), False, 0, rng.randint(2, 9))
+        elif kind < 0.45 and not around:  # a rights line without a name
+            part((*outer, *rng.choice([(), ("div",)])), rng.choice([(), ("p",), ("div",), ("small",)]), False, 0.2, 1)
+            blocks[-1] = blocks[-1]._replace(text=f"{rng.choice(['©', '© 2020', '(c)', 'Copyright', 'Copyright ©'])} {blocks[-1].text}")
+        else:
+            name = rng.choice(REST)
+            names = (*outer, *around, *((name,) if rng.random() < 0.3 else (rng.choice(tag), name)))
+            prose = rng.random() < 0.4
+            inner = rng.choice([("p",), ("div", "p"), ("section", "p"), ()]) if prose else rng.choice([("ul", "li", "a"), ("p",), ("div",), ("span",), ()])
+            part(names, inner, False, 0.7 * prose, rng.randint(1, 8))
+
+    for _ in range(rng.randint(0, 3)):
+        rest()
     for _ in range(rng.randint(1, 3)):
-        page += part((*outer, *mark), True)
+        part((*outer, *mark), rng.choice([("p",), ("div", "p"), ("section", "p"), ()]), True, 0.7, rng.randint(1, 8))
         if rng.random() < 0.3:
-            page += [b._replace(path=(*outer, *mark, *b.path[len(outer):])) for b in rest()]
-    return page + [block for _ in range(rng.randint(0, 3)) for block in rest()]
+            rest(mark)
+    for _ in range(rng.randint(0, 3)):
+        rest()
+    return blocks, labels
+
+
+def _excerpt(blocks: list[Block], labels: Iterable[float], rng: random.Random) -> tuple[np.ndarray, np.ndarray]:
+    start = rng.randint(0, max(0, len(blocks) - EXCERPT))
+    return block_vectors(blocks[start:start + EXCERPT]), np.asarray(labels, np.float32)[start:start + EXCERPT]
 
 
 def fit(pages: list[str], hidden: int = 12, updates: int = 500, batch: int = 48, rate: float = 0.02, seed: int = 5) -> Labeller:
@@ -169,7 +192,7 @@ def fit(pages: list[str], hidden: int = 12, updates: int = 500, batch: int = 48,
     real = [blocks for blocks in map(cut, pages) if blocks]
     texts = sorted({block.text for blocks in real for block in blocks}) or ["a"]
     made = [invented_page(texts, choose) for _ in range(max(1500, len(real)))]
-    examples = [(block_vectors(blocks[:60]), np.array([is_article(b.path) for b in blocks[:60]], np.float32)) for blocks in real + made]
+    examples = [_excerpt(blocks, labels, choose) for blocks, labels in [*((blocks, article_labels(blocks)) for blocks in real), *made]]
     model = Labeller(Memory.random(hidden, rng), Memory.random(hidden, rng), np.zeros(2 * hidden + 1, np.float32))
     weights = [model.forward.inputs, model.forward.state, model.backward.inputs, model.backward.state, model.output]
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
@@ -200,9 +223,10 @@ def article_texts(model: Labeller, pages: list[str]) -> list[str]:
     """The article blocks of each page, one per line."""
     cuts = [cut(page) for page in pages]
     out = [""] * len(pages)
-    full = sorted((k for k, blocks in enumerate(cuts) if blocks), key=lambda k: len(cuts[k]))
-    for at in range(0, len(full), PAGES_AT_ONCE):
-        part = full[at:at + PAGES_AT_ONCE]
+    full = sorted((k for k, blocks in enumerate(cuts) if blocks), key=lambda k: -len(cuts[k]))
+    while full:
+        # The first page is the longest, and the others are padded to it.
+        part, full = full[:max(1, CELLS_AT_ONCE // len(cuts[full[0]]))], full[max(1, CELLS_AT_ONCE // len(cuts[full[0]])):]
         chances = model.chances(_stack([block_vectors(cuts[k]) for k in part]))
         for column, k in enumerate(part):
             out[k] = "\n".join(b.text for b, chance in zip(cuts[k], chances[:, column]) if chance > 0.5)
@@ -210,10 +234,10 @@ def article_texts(model: Labeller, pages: list[str]) -> list[str]:
 
 
 def train(pages: DataFrame, most_pages: int = 400, most_chars: int = 20_000) -> Labeller:
-    """Fit on a fixed pseudo-random choice of `most_pages` pages of up to
-    `most_chars` characters."""
-    chosen = pages.where(F.char_length("html") <= most_chars).select("html").orderBy(F.xxhash64("html"), "html").limit(most_pages)
-    return fit([row.html for row in chosen.collect()])
+    """Fit on a fixed pseudo-random choice of `most_pages` pages, of each its first
+    `most_chars` characters. Extraction reads pages whole."""
+    chosen = pages.where(F.col("html").isNotNull()).select(F.xxhash64("html").alias("order"), F.left("html", F.lit(most_chars)).alias("html"))
+    return fit([row.html for row in chosen.orderBy("order", "html").limit(most_pages).collect()])
 
 
 def extract(pages: DataFrame, model: Labeller) -> DataFrame:
