@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from tuneframe.llm import decontaminate, language_id, near_duplicates, repeated_text, secret_scan
@@ -105,7 +106,7 @@ def test_language_of_held_out_texts(spark, empty):
     rows = [(i * 3 + k, " ".join(f"{'bcdfg'[(i * j) % 5]}{ends[(i + j) % 2]}" for j in range(4 + i % 30)), lang)
             for i in range(200) for k, (lang, ends) in enumerate(endings.items())]
     table = spark.createDataFrame(rows, DOCS + ", lang string")
-    model = language_id.fit(language_id.sample_excerpts(table.where("doc_id < 450"), 100, 10), updates=120)
+    model = language_id.fit(language_id.sample_excerpts(table.where("doc_id < 450"), 100, 1000), updates=120)
     got = language_id.predict(table.where("doc_id >= 450"), model, ("doc_id", "lang")).collect()
     assert sum(r.lang == r.lang_pred for r in got) >= 0.97 * len(got)
     odd = language_id.predict(spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "gung " * 20_000)], DOCS), model)
@@ -113,3 +114,43 @@ def test_language_of_held_out_texts(spark, empty):
     assert language_id.predict(empty, model).count() == 0
     nothing = language_id.train(table.limit(0))
     assert {r.lang_pred for r in language_id.predict(table.limit(3), nothing).collect()} == {"und"}
+
+
+def test_every_language_is_learned(spark):
+    rows = [(i, f"word{i} text", f"l{i % 90}") for i in range(900)] + [(900 + i, "more of one", "l0") for i in range(300)]
+    table = spark.createDataFrame(rows, DOCS + ", lang string")
+    assert Counter(lang for lang, _ in language_id.sample_excerpts(table, 5, 10_000)) == {f"l{k}": 5 for k in range(90)}
+    assert Counter(lang for lang, _ in language_id.sample_excerpts(table, 5, 200)) == {f"l{k}": 2 for k in range(90)}
+
+
+# Names that the operators use for columns of their own.
+CLASHING = ("score", "lang_pred", "_lettered", "_id", "_version", "_own", "_blob", "_spans", "version", "root", "blob", "row", "rank", "a.b")
+
+
+def test_all_stages_keep_the_right_rows_and_any_column(spark, prose, monkeypatch):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    # Made-up documents: originals, an exact and a near copy, one with a benchmark
+    # passage, one with an invented credential, one without letters.
+    texts = [text for _, text in prose[15:35]]
+    changed = texts[1].split()
+    changed[-1] = "changed"
+    texts += [texts[0], " ".join(changed), f"{texts[2][::-1]} {prose[36][1]}", f'{texts[3][::-1]} password = "abcdef123"', "12 34", None]
+    rows = [(i, text, "aa" if i % 2 else "bb", "s", len(text or "")) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCS + ", lang string, source string, n_chars long")
+    for name in CLASHING:
+        docs = docs.withColumn(name, F.concat(F.lit("own "), F.col("doc_id").cast("string")))
+    root = fresh_path(spark, "corpus-input")
+    docs.write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(1, " ".join(prose[36][1].split()[3:20]))], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    monkeypatch.setattr(pipeline, "LEAST_SCORE", 0.0)
+    kept = []
+    for name, stage in pipeline.STAGES[:-1]:
+        path = fresh_path(spark, "stage")
+        stage(spark, docs, root).write.parquet(path)
+        columns, docs = docs.columns, spark.read.parquet(path)
+        assert docs.columns == columns
+        kept.append(sorted(r.doc_id for r in docs.select("doc_id").collect()))
+        assert all(docs.where(F.col(f"`{c}`") != F.concat(F.lit("own "), F.col("doc_id").cast("string"))).isEmpty() for c in CLASHING)
+    assert kept == [list(range(24)), [*range(20), 22, 23], [*range(20), 23], [*range(20), 23]]
+    assert docs.where("doc_id = 23").first().text.endswith('[secret]"')
+    assert pipeline.STAGES[-1][1](spark, docs, root).count() == 21

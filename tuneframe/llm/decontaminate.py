@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
+from .extra_columns import carries_extra_columns
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DOC = ["doc_id", "version"]
@@ -172,6 +173,7 @@ def contamination_digest(found: DataFrame) -> DataFrame:
         F.size("near_items").cast("long").alias("n_near_items"))
 
 
+@carries_extra_columns
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The rows of `docs` in which no passage of the benchmark occurs."""
     hit = find_contamination(docs, benchmark, length).where("n_hit > 0").select(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from .arrow_text import bound_batches, slices, text_bytes
+from .extra_columns import carries_extra_columns
 
 UNKNOWN = "und"
 OUTSIDE = 256  # the input before the first and after the last byte
@@ -115,21 +116,22 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def sample_excerpts(labelled: DataFrame, per_language: int, most_languages: int) -> list[tuple[str, str]]:
+def sample_excerpts(labelled: DataFrame, per_language: int, most: int) -> list[tuple[str, str]]:
     """(language, excerpt) pairs: a fixed pseudo-random choice of at most
-    `per_language` documents of each of the `most_languages` commonest ones,
-    and of one place in each document."""
+    `per_language` documents of every language, and of one place in each document.
+    With so many languages that this makes more than `most`, each has fewer."""
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.char_length("text") - WINDOW, F.lit(1)))
     cut = known.select("lang", F.xxhash64("doc_id", "text").alias("order"),
                        F.substr("text", (place + 1).cast("int"), F.lit(WINDOW)).alias("excerpt"))
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    share = F.floor(most / F.count("*").over(Window.partitionBy(F.lit(0))))  # a row for each language
+    sizes = known.groupBy("lang").count().withColumn("wanted", F.greatest(F.lit(1), F.least(F.lit(per_language), share)))
     # `order` is evenly spread, so the first documents of a language lie in a known
     # part of its range. Only about twice as many as wanted are sent to be ranked.
     place_in_order = F.col("order") / 2.0 ** 64 + 0.5
-    likely = cut.join(F.broadcast(common), "lang").where(place_in_order * F.col("count") < 2 * per_language + 50)
+    likely = cut.join(sizes, "lang").where(place_in_order * F.col("count") < 2 * F.col("wanted") + 50)
     chosen = likely.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "excerpt"))).where(F.col("rank") <= per_language)
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "excerpt"))).where(F.col("rank") <= F.col("wanted"))
     return sorted((row.lang, row.excerpt) for row in chosen.select("lang", "excerpt").collect())
 
 
@@ -223,6 +225,14 @@ def _label(model: Model, keep: list[str]):
     return run
 
 
+@carries_extra_columns
+def in_known_language(docs: DataFrame, model: Model, least_score: float) -> DataFrame:
+    """The rows of `docs` whose text the model takes for one of its languages with
+    at least this score."""
+    found = predict(docs, model, tuple(docs.columns))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*docs.columns)
+
+
 def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns `keep` with lang_pred and score, one row per row of `docs`.
 
@@ -236,8 +246,8 @@ def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",))
     return docs.select(*dict.fromkeys([*keep, "text"]), lettered).mapInArrow(_label(model, list(keep)), StructType(fields))
 
 
-def train(labelled: DataFrame, per_language: int = 1500, most_languages: int = 64) -> Model:
+def train(labelled: DataFrame, per_language: int = 1500, most: int = 96_000) -> Model:
     """Fit a model on a bounded sample of `labelled` (doc_id, text, lang).
 
     Without labelled text the model knows no language and predicts `und`."""
-    return fit(sample_excerpts(labelled, per_language, most_languages))
+    return fit(sample_excerpts(labelled, per_language, most))

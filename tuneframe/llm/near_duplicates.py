@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import star_links
 from ..session import fresh_path
 from .arrow_text import RollingHash, bound_batches, mix, powers, slices, text_bytes
+from .extra_columns import carries_extra_columns
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -286,6 +287,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+@carries_extra_columns
 def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The rows of `docs` that remain when one document of each group stays.
 

@@ -236,8 +236,11 @@ def article_texts(model: Labeller, pages: list[str]) -> list[str]:
 def train(pages: DataFrame, most_pages: int = 400, most_chars: int = 20_000) -> Labeller:
     """Fit on a fixed pseudo-random choice of `most_pages` pages, of each its first
     `most_chars` characters. Extraction reads pages whole."""
-    chosen = pages.where(F.col("html").isNotNull()).select(F.xxhash64("html").alias("order"), F.left("html", F.lit(most_chars)).alias("html"))
-    return fit([row.html for row in chosen.orderBy("order", "html").limit(most_pages).collect()])
+    named = pages.where(F.col("html").isNotNull()).select(F.xxhash64("html").alias("name"), F.left("html", F.lit(most_chars)).alias("html"))
+    # First the names alone: a top list of whole rows would come from every task.
+    names = [row.name for row in named.select("name").distinct().orderBy("name").limit(most_pages).collect()]
+    chosen = named.where(F.col("name") <= (names[-1] if names else 0)).groupBy("name").agg(F.min("html").alias("html"))
+    return fit([row.html for row in chosen.orderBy("name").collect()])
 
 
 def extract(pages: DataFrame, model: Labeller) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .extra_columns import carries_extra_columns
+
 # Version of the rules below. Change it with any of them: texts are then
 # searched again, and findings of older rules stay in the ledger.
 RULES = "2"
@@ -130,6 +132,7 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     )).otherwise(text)
 
 
+@carries_extra_columns
 def redact_documents(docs: DataFrame, ledger: str) -> DataFrame:
     """`docs` with every secret masked in `text`, and n_chars to match."""
     findings = update_ledger(docs, ledger).withColumnRenamed("blob", "_blob").withColumnRenamed("spans", "_spans")
