@@ -8,7 +8,6 @@ executor repeats one stage at most. All but the last keep the documents' columns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tuneframe.llm import decontaminate, language_id, near_duplicates, pieces, secret_scan
 from tuneframe.llm.jobs import tokenizer_model
@@ -21,8 +20,7 @@ LEAST_SCORE = 0.35
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach."""
-    found = language_id.predict(docs, language_id.train(docs), tuple(docs.columns))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    return language_id.in_known_language(docs, language_id.train(docs), LEAST_SCORE)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
