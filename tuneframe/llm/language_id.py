@@ -129,7 +129,8 @@ def sample_excerpts(labelled: DataFrame, per_language: int, most: int) -> list[t
     # `order` is evenly spread, so the first documents of a language lie in a known
     # part of its range. Only about twice as many as wanted are sent to be ranked.
     place_in_order = F.col("order") / 2.0 ** 64 + 0.5
-    likely = cut.join(sizes, "lang").where(place_in_order * F.col("count") < 2 * F.col("wanted") + 50)
+    # The sample brings a row of every language to the driver anyway, so their sizes fit a broadcast.
+    likely = cut.join(F.broadcast(sizes), "lang").where(place_in_order * F.col("count") < 2 * F.col("wanted") + 50)
     chosen = likely.withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "excerpt"))).where(F.col("rank") <= F.col("wanted"))
     return sorted((row.lang, row.excerpt) for row in chosen.select("lang", "excerpt").collect())
