@@ -10,7 +10,8 @@ from tuneframe.plans import catalog_jobs
 from tuneframe.plans.catalog_store import store_catalog
 from tuneframe.session import fresh_path
 from tuneframe.sources import topic
-from tuneframe.streaming.jobs import archive_logs, read_archive
+from tuneframe.sources.archive import read_archive
+from tuneframe.streaming.jobs import archive_logs
 
 
 def test_a_changed_source_gives_a_new_catalog(spark):
