@@ -19,12 +19,15 @@ CATCH_UP = {"availableNow": True}
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of `root` read as a file stream (new files are new data)."""
+    """A table of `root` read as a file stream (new files are new data).
+
+    The table is one file or a folder of files. A stream takes a plain path for a
+    folder only, but a pattern for either, so the table's name is given as one."""
     schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("basePath", root)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.parquet(table_path(root, f"{{{name}}}"))
 
 
 def run_twice(start) -> None:
