@@ -20,3 +20,8 @@ def log_folder(spark):
 def test_archive_audit_of_a_log_in_several_files(spark):
     got = stream_jobs.archive_audit(spark, log_folder(spark)).orderBy("dt").collect()
     assert [(r.dt.day, r.bytes, r.lines, r.received) for r in got] == [(1, 35, 5, 5), (2, 35, 5, 5)]
+
+
+def test_archive_of_a_log_in_several_files(spark):
+    got = stream_jobs.archive_logs(spark, log_folder(spark)).collect()
+    assert sorted((r.dt, r.line) for r in got) == sorted((at.date(), line) for _, _, at, line in LINES)
