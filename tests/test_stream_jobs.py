@@ -2,9 +2,12 @@
 
 import datetime
 
+from tests.fixtures import messages_frame, play_values
+from tuneframe.operators import listening
 from tuneframe.plans import stream_jobs
 from tuneframe.session import fresh_path
-from tuneframe.sources.tables import ACCESS_LOG, table_path
+from tuneframe.sources.tables import ACCESS_LOG, PLAY_MESSAGES, table_path
+from tuneframe.sources.topic import replay_events
 
 # Made-up log lines, received on two days.
 LINES = [("access.log", i, datetime.datetime(2024, 1, 1 + i % 2, 12), f"line {i}") for i in range(10)]
@@ -25,3 +28,17 @@ def test_archive_audit_of_a_log_in_several_files(spark):
 def test_archive_of_a_log_in_several_files(spark):
     got = stream_jobs.archive_logs(spark, log_folder(spark)).collect()
     assert sorted((r.dt, r.line) for r in got) == sorted((at.date(), line) for _, _, at, line in LINES)
+
+
+def play_folder(spark):
+    """A topic in several files, and its folder of tables."""
+    root = fresh_path(spark, "test-play-folder")
+    messages = messages_frame(spark, [*play_values(), "not json"])
+    messages.repartition(3).write.parquet(table_path(root, PLAY_MESSAGES))
+    return messages, root
+
+
+def test_report_of_a_topic_in_several_files(spark):
+    messages, root = play_folder(spark)
+    expected = listening.listening_report(listening.clean_plays(replay_events(messages)))
+    assert sorted(map(tuple, stream_jobs.listening_report_stream(spark, root).collect())) == sorted(map(tuple, expected.collect()))
