@@ -42,3 +42,9 @@ def test_report_of_a_topic_in_several_files(spark):
     messages, root = play_folder(spark)
     expected = listening.listening_report(listening.clean_plays(replay_events(messages)))
     assert sorted(map(tuple, stream_jobs.listening_report_stream(spark, root).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_ingest_of_a_topic_in_several_files(spark):
+    messages, root = play_folder(spark)
+    expected = replay_events(messages).where("decoded").drop("decoded")
+    assert sorted(map(str, stream_jobs.play_ingest(spark, root).collect())) == sorted(map(str, expected.collect()))
