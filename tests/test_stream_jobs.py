@@ -48,3 +48,11 @@ def test_ingest_of_a_topic_in_several_files(spark):
     messages, root = play_folder(spark)
     expected = replay_events(messages).where("decoded").drop("decoded")
     assert sorted(map(str, stream_jobs.play_ingest(spark, root).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_days_of_a_topic_in_several_files(spark):
+    messages, root = play_folder(spark)
+    music = listening.clean_plays(replay_events(messages)).where("is_music and played_at is not null")
+    expected = music.selectExpr("to_date(played_at) as day").groupBy("day").count()
+    got = stream_jobs.plays_per_day_stream(spark, root).select("play_date", "plays")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
