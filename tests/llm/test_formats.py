@@ -74,6 +74,17 @@ def test_pieces_equal_those_of_the_library(model_path, tmp_path, unigram):
     assert [data[a:b].tobytes().decode() for a, b in zip(ends, ends[1:])] == [(t or "").replace("▁", " ") for t in texts]
 
 
+def test_words_of_all_lengths_are_segmented_together(model_path, monkeypatch):
+    import sentencepiece
+
+    passes, segment = [], pieces._segment
+    monkeypatch.setattr(pieces, "_segment", lambda *args: passes.append(1) or segment(*args))
+    words = ["internationalization漢é"[:length] for length in range(1, 23)]
+    ids, _ = pieces.Encoder(pieces.load_model(model_path)).encode([" ".join(words)])
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_file=model_path).encode(" ".join(words))
+    assert len(passes) == 1
+
+
 def test_encoded_documents_decode_exactly(docs, empty, prose, model_path):
     got = pieces.encode_documents(docs, model_path).collect()
     assert len(got) == len(prose) and all(r.exact and r.n_tokens == len(r.token_ids) for r in got)

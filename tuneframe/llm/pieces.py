@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding of whole columns with numpy.
 
 Blanks only stand at the start of a piece, so a text can be cut before every
-word and each distinct word is segmented once. Words of equal length advance
-together, one character at a time, along the best path through the pieces that
-end there (Viterbi): hashes of all substrings are looked up among the sorted
-piece keys, and the start of the best last piece is stored for every end.
+word and each distinct word is segmented once. Many words advance together, one
+character at a time, along the best path through the pieces that end there
+(Viterbi): hashes of the substrings are looked up among the sorted piece keys,
+and the start of the best last piece is stored for every end.
 
 A unigram model's best path has the largest sum of scores. A byte-pair model's
 scores are merge priorities, whose sum says nothing; its path is the only one on
@@ -14,12 +14,12 @@ there a piece may follow another only if that holds.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from .arrow_text import bound_batches, mix, powers, slices, text_bytes
@@ -28,7 +28,8 @@ BLANK = "▁"
 BASE = 0x9E3779B97F4A7C15
 NONE = -1
 WORDS_KEPT = 400_000  # segmented words that a worker remembers
-CELLS = 4_000_000  # characters times piece lengths that are looked up at once
+CELLS = 4_000_000  # characters times piece lengths of the words that advance together
+SLOT_BITS = 20  # leading bits of a text hash that tell where to look for it
 
 
 @dataclass
@@ -43,6 +44,7 @@ class PieceModel:
     dummy_prefix: bool
     keys: np.ndarray = field(init=False)
     ids: np.ndarray = field(init=False)
+    slots: np.ndarray = field(init=False)
     usable: np.ndarray = field(init=False)
     longest: int = field(init=False)
     order: np.ndarray = field(init=False)
@@ -56,7 +58,12 @@ class PieceModel:
         self.hash_powers = powers(BASE, self.longest + 1)
         found = np.array([_text_key(self.pieces[i]) for i in listed], np.uint64)
         by_key = np.argsort(found)
-        self.keys, self.ids = found[by_key], listed[by_key].astype(np.int32)
+        # One more key, so that a place behind the last one can be looked at too.
+        self.keys = np.append(found[by_key], np.uint64(0))
+        self.ids = np.append(listed[by_key], NONE).astype(np.int32)
+        begins = np.arange(1 << SLOT_BITS, dtype=np.uint64) << np.uint64(64 - SLOT_BITS)
+        self.slots = np.searchsorted(found[by_key], begins).astype(np.int32)
+        self.most_in_slot = int(np.diff(self.slots, append=len(listed)).max())
         self.hashes = np.zeros(len(self.pieces), np.uint64)
         self.hashes[listed] = found
         self.lengths = np.array([len(p) for p in self.pieces], np.int64)
@@ -100,8 +107,12 @@ class PieceModel:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these text hashes, NONE where there is none."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.ids[at], NONE)
+        at = self.slots[hashes >> np.uint64(64 - SLOT_BITS)]
+        found = np.where(self.keys[at] == hashes, self.ids[at], NONE)
+        for _ in range(1, self.most_in_slot):
+            at = np.minimum(at + 1, len(self.keys) - 1)
+            found = np.where(self.keys[at] == hashes, self.ids[at], found)
+        return found
 
 
 def _text_key(text: str) -> int:
@@ -164,45 +175,44 @@ def _may_follow(model: PieceModel, one: np.ndarray, two: np.ndarray) -> np.ndarr
     return good
 
 
-def _segment(model: PieceModel, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best paths for words of one length (word, character).
+def _segment(model: PieceModel, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best paths for words (one a column of `chars`, the longest first).
 
     Returns for every end in a word the last piece of the best path to it (NONE
     for a character that is no piece) and where that piece starts."""
-    count, length = chars.shape
-    reach = min(model.longest, length)
+    length, count = chars.shape
     codes = _char_codes(chars)
-    piece = np.full((reach + 1, count, length + 1), NONE, np.int32)  # by size and end
-    hashes = np.zeros((count, length + 1), np.uint64)
-    with np.errstate(over="ignore"):
-        for size in range(1, reach + 1):
-            # The hash of a substring follows from the one that is shorter by its last character.
-            hashes = hashes[:, :-1] * np.uint64(BASE) + codes[:, size - 1:]
-            found = model.find(hashes)
-            piece[size, :, size:] = np.where((found != NONE) & model.usable[found], found, NONE)
-    last = np.full((count, length + 1), NONE, np.int32)
-    start = np.zeros((count, length + 1), np.int32)
-    total = np.zeros((count, length + 1), np.float64)
-    least = float(model.scores[model.ids].min()) - 10 if len(model.ids) else -10.0
+    last = np.full((length + 1, count), NONE, np.int32)
+    start = np.zeros((length + 1, count), np.int32)
+    total = np.zeros((length + 1, count), np.float64)
+    least = float(model.scores[model.ids[:-1]].min()) - 10 if len(model.ids) > 1 else -10.0
+    going = np.searchsorted(-lengths, -np.arange(length + 1), side="right")  # words that reach each end
     for end in range(1, length + 1):
-        sizes = np.arange(min(reach, end), 0, -1)  # of equal paths, the longest last piece wins
-        options = piece[sizes, :, end]
+        active = going[end]
+        words = np.arange(active)
+        sizes = np.arange(min(model.longest, end), 0, -1)  # of equal paths, the longest last piece wins
+        with np.errstate(over="ignore"):
+            terms = codes[end - sizes, :active] * model.hash_powers[sizes - 1][:, None]
+            hashes = np.cumsum(terms[::-1], axis=0, dtype=np.uint64)[::-1]
+        options = model.find(hashes)
+        options[~model.usable[options]] = NONE
         possible = options != NONE
         possible[-1] = True  # one character can always stand alone
         if model.merges:
+            if sizes[0] == end:
+                possible[1:, possible[0]] = False  # all text so far is one piece
             row, word = np.nonzero(possible)
             begin = end - sizes[row]
             fits = np.ones(len(row), bool)
             inner = begin > 0
-            fits[inner] = _may_follow(model, last[word[inner], begin[inner]], options[row[inner], word[inner]])
-            value = np.zeros(options.shape)
+            fits[inner] = _may_follow(model, last[begin[inner], word[inner]], options[row[inner], word[inner]])
+            value = np.zeros(options.shape, bool)
             value[row, word] = fits
         else:
-            value = np.where(possible, total[:, end - sizes].T + np.where(options != NONE, model.scores[options], least), -np.inf)
+            value = np.where(possible, total[end - sizes, :active] + np.where(options != NONE, model.scores[options], least), -np.inf)
         best = value.argmax(axis=0)
-        words = np.arange(count)
-        last[:, end], start[:, end] = options[best, words], end - sizes[best]
-        total[:, end] = value[best, words]
+        last[end, :active], start[end, :active] = options[best, words], end - sizes[best]
+        total[end, :active] = value[best, words]
     return last, start
 
 
@@ -212,25 +222,47 @@ def _spell(model: PieceModel, char: str) -> list[int]:
     return ids if min(ids) >= 0 else [model.unknown]
 
 
-def segment_words(model: PieceModel, words: list[str]) -> dict[str, np.ndarray]:
-    """Piece ids of each word (blanks written as U+2581)."""
-    by_length: dict[int, list[str]] = {}
-    for word in words:
-        by_length.setdefault(len(word), []).append(word)
-    found: dict[str, np.ndarray] = {}
-    for length, same in by_length.items():
-        step = max(1, CELLS // (length * min(length, model.longest)))
-        for at in range(0, len(same), step):
-            part = same[at:at + step]
-            chars = np.frombuffer("".join(part).encode("utf-32-le"), np.uint32).reshape(len(part), length)
-            last, start = (table.tolist() for table in _segment(model, chars))
-            for word, pieces, starts in zip(part, last, start):
-                ids, end = [], length
-                while end:
-                    ids.extend([pieces[end]] if pieces[end] != NONE else _spell(model, word[end - 1])[::-1])
-                    end = starts[end]
-                found[word] = np.array(ids[::-1], np.int32)
-    return found
+def _read_paths(model: PieceModel, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(ids of all words, their numbers) along the best paths, read from the ends."""
+    last, start = _segment(model, chars, lengths)
+    word, end = np.arange(len(lengths)), lengths
+    steps = []
+    while len(word):
+        piece = last[end, word]
+        # A character that is no piece is noted as a negative number.
+        steps.append((word, np.where(piece != NONE, piece, -1 - chars[end - 1, word].astype(np.int64))))
+        end = start[end, word]
+        word, end = word[end > 0], end[end > 0]
+    words, found = (np.concatenate(part) for part in zip(*steps[::-1]))
+    by_word = np.argsort(words, kind="stable")
+    words, found = words[by_word], found[by_word]
+    unknown = found < 0
+    odd, which = np.unique(-1 - found[unknown], return_inverse=True)
+    spelled = [_spell(model, chr(char)) for char in odd]
+    found[unknown] = len(model.pieces) + which
+    flat = np.concatenate([np.arange(len(model.pieces)), *spelled]).astype(np.int32)
+    sizes = np.concatenate([np.ones(len(model.pieces), np.int64), np.array([len(ids) for ids in spelled], np.int64)])
+    ids, sizes = gather(flat, np.concatenate([[0], np.cumsum(sizes)]), found)
+    return ids, np.bincount(words, sizes, len(lengths)).astype(np.int64)
+
+
+def segment_words(model: PieceModel, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The words, the longest first, with the piece ids of all and their numbers."""
+    words = sorted(words, key=len, reverse=True)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    ids, sizes, at = [], [], 0
+    while at < len(words):
+        longest = int(lengths[at])
+        part = slice(at, at + max(1, CELLS // (longest * min(longest, model.longest))))
+        inside = np.arange(longest) < lengths[part, None]
+        chars = np.zeros(inside.shape, np.uint32)
+        chars[inside] = np.frombuffer("".join(words[part]).encode("utf-32-le"), np.uint32)
+        chars[chars == ord(" ")] = ord(BLANK)
+        found = _read_paths(model, np.ascontiguousarray(chars.T), lengths[part])
+        ids.append(found[0])
+        sizes.append(found[1])
+        at = part.stop
+    return words, np.concatenate(ids), np.concatenate(sizes)
 
 
 class Encoder:
@@ -239,8 +271,8 @@ class Encoder:
     def __init__(self, model: PieceModel):
         self.model = model
         # White space that no piece contains always stands alone.
-        alone = "".join(c for c in "\n\r\t" if not any(c in piece for piece in model.pieces))
-        self._words = re.compile(f"{BLANK}*[^{BLANK}{alone}]+|{BLANK}+" + (f"|[{alone}]" if alone else ""))
+        self._alone = np.zeros(256, bool)
+        self._alone[[ord(c) for c in "\n\r\t" if not any(c in piece for piece in model.pieces)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -248,26 +280,40 @@ class Encoder:
         self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        found = segment_words(self.model, words)
-        self._known.update(zip(found, range(len(self._known), len(self._known) + len(found))))
-        self._ids = np.concatenate([self._ids, *found.values()])
-        sizes = np.fromiter(map(len, found.values()), np.int64, len(found))
+        words, ids, sizes = segment_words(self.model, words)
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        self._ids = np.concatenate([self._ids, ids])
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, blanks before them included, and the offsets
+        of each text's words."""
+        data, offsets = text_bytes(pc.replace_substring(texts, BLANK, " "))
+        if self.model.dummy_prefix:
+            filled = np.diff(offsets) > 0
+            data = np.insert(data, offsets[:-1][filled], ord(" "))
+            offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
+        blank, alone = data == ord(" "), self._alone[data]
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = (blank[1:] & ~blank[:-1]) | alone[1:] | alone[:-1]
+        cut[offsets] = True
+        bounds = np.flatnonzero(cut)
+        # The same bytes as an array of words, without a copy.
+        words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        return words.dictionary_encode(), np.searchsorted(bounds, offsets)
+
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, offsets); null and empty texts have none."""
-        prefix = BLANK if self.model.dummy_prefix else ""
-        split = [self._words.findall(prefix + text.replace(" ", BLANK)) if text else [] for text in texts]
+        words, offsets = self._split(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        distinct = words.dictionary.to_pylist()
         if len(self._known) > WORDS_KEPT:
             self._forget()
-        missing = {word for words in split for word in words if word not in self._known}
+        missing = [word for word in distinct if word not in self._known]
         if missing:
-            self._learn(sorted(missing))
-        counts = np.array([len(words) for words in split], np.int64)
-        place = np.fromiter((self._known[word] for words in split for word in words), np.int64, int(counts.sum()))
-        ids, sizes = gather(self._ids, self._ends, place)
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        return ids, ends[np.concatenate([[0], np.cumsum(counts)])]
+            self._learn(missing)
+        place = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))
+        ids, sizes = gather(self._ids, self._ends, place[words.indices.to_numpy()])
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[offsets]
 
 
 def gather(flat: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -317,7 +363,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
         model = shared.value
         encoder = _worker_encoder(model_path, model)
         for part in slices(batches, "text", 2_000_000):
-            ids, offsets = encoder.encode(part.column("text").to_pylist())
+            ids, offsets = encoder.encode(part.column("text"))
             source, source_ends = text_bytes(part.column("text"))
             again, ends = decode(model, ids, offsets)
             exact = np.array([np.array_equal(source[a:b], again[c:d]) for a, b, c, d in zip(
