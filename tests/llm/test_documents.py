@@ -48,6 +48,28 @@ def test_unrelated_documents_with_one_id_stay(spark, prose):
     assert Counter(map(tuple, kept)) == Counter({row: 1 for row in rows if row != (None, texts[4])})
 
 
+def test_removing_near_duplicates_shuffles_texts_once(spark, docs, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables are not broadcast
+    try:
+        near_duplicates.keep_one_of_each(docs.select("doc_id", "text")).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    # Removing repeats carries a text as the first one of its group.
+    assert sum(bool(re.search(r"\b(text|first)#", columns)) for columns in shuffled) == 1
+
+
+def test_sketch_knows_its_own_codes(spark):
+    codes = spark.range(0, 3000).select(F.xxhash64("id").alias("code"))
+    sketch = near_duplicates._sketch(codes)
+    own, other = ([r.code & (8 * len(sketch) - 1) for r in table.collect()]
+                  for table in (codes, spark.range(3000, 6000).select(F.xxhash64("id").alias("code"))))
+    assert all(sketch[bit >> 3] >> (bit & 7) & 1 for bit in own)
+    assert sum(int(sketch[bit >> 3] >> (bit & 7) & 1) for bit in other) < 200
+    assert not near_duplicates._sketch(codes.limit(0)).any()
+
+
 def test_benchmark_passages(spark, docs, prose, empty):
     items = [(1, " ".join(prose[3][1].split()[5:22])), (2, "ONE"), (3, "zwei, drei!"), (4, None), (5, "..."), (6, prose[3][1]),
              (6, "one"), (None, prose[7][1]), (8, "nothing of this kind occurs in any of these texts at all")]

@@ -34,6 +34,8 @@ SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# Bits a document in the sketch of wanted ones, and most bits in all (16 MB).
+MARKS_EACH, MOST_MARKS = 32, 1 << 27
 
 
 @dataclass(frozen=True)
@@ -131,9 +133,27 @@ def _signatures(rule: Rule):
     return run
 
 
-def _full_sets(rule: Rule):
+def _sketch(codes: DataFrame) -> np.ndarray:
+    """A map of bits, with the one of each `code` set, as bytes. Its size is a power of two."""
+    size = min(MOST_MARKS, max(1 << 15, 1 << (MARKS_EACH * codes.count()).bit_length()))
+    bit = F.col("code").bitwiseAND(F.lit(size - 1)) + 1
+    blocks = codes.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    sketch = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for block, bits in blocks.collect():
+        sketch[block - 1] = np.frombuffer(bits, np.uint8)
+    return sketch.ravel()
+
+
+def _full_sets(rule: Rule, sketch: np.ndarray):
+    """Sets of the texts whose `code` is in the sketch."""
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column("code").to_numpy() & (8 * len(sketch) - 1)
+            yield batch.filter(pa.array((sketch[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(marked(batches), "text"):
             shingles, offsets = shingle_sets(part.column("text"), rule.words)
             sets = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -175,22 +195,22 @@ def _buckets(nodes: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _stored_buckets(docs: DataFrame, nodes: DataFrame, rule: Rule, path: str) -> DataFrame:
-    """Members of all buckets with two sets or more, with the bucket's size and
-    whether this one is the first by doc_id, then by name (`lead`)."""
+    """Members of all buckets with two sets or more, with the bucket's size."""
     buckets = _buckets(nodes, rule)
-    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("doc_id", "node")).alias("first")).where("size > 1")
-    buckets.join(crowded, "bucket").select(
-        "bucket", "node", "doc_id", "n_shingles", "size", (F.col("node") == F.col("first.node")).alias("lead"),
-    ).write.parquet(path)
+    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    buckets.join(crowded, "bucket").select("bucket", "node", "doc_id", "n_shingles", "size").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def _stored_sets(docs: DataFrame, members: DataFrame, rule: Rule, path: str) -> DataFrame:
-    """Full sets of all members, read from one document for each."""
-    wanted = members.select(F.col("doc_id").alias("wanted_id")).distinct()
+    """Full sets of all members, read from one document for each.
+
+    Texts stay where they are read: a sketch of the members' ids tells which ones to
+    take. The few others that it lets through add sets that no join looks for."""
+    code = F.xxhash64("doc_id").alias("code")
+    sketch = _sketch(members.select(code).distinct())
     bound_batches(docs.sparkSession)
-    (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-     .select("text").mapInArrow(_full_sets(rule), "node binary, shingles binary")
+    (docs.select(code, "text").mapInArrow(_full_sets(rule, sketch), "node binary, shingles binary")
      .groupBy("node").agg(F.any_value("shingles").alias("shingles")).write.parquet(path))
     return docs.sparkSession.read.parquet(path)
 
@@ -245,7 +265,9 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
     path = fresh_path(docs.sparkSession, "near-duplicates")
     members = _stored_buckets(docs, nodes, rule, f"{path}/buckets")
     sets = _stored_sets(docs, members, rule, f"{path}/sets")
-    lead = members.where("lead").select("bucket", F.col("node").alias("pivot"), F.col("n_shingles").alias("pivot_n"))
+    first = F.min(F.struct("doc_id", "node", "n_shingles")).alias("first")
+    lead = members.groupBy("bucket").agg(first).select(
+        "bucket", F.col("first.node").alias("pivot"), F.col("first.n_shingles").alias("pivot_n"))
     pairs = members.join(lead, "bucket").where(
         (F.col("node") != F.col("pivot"))
         & (100 * F.least("n_shingles", "pivot_n") >= rule.percent * F.greatest("n_shingles", "pivot_n"))
@@ -297,7 +319,10 @@ def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     found = near_duplicates(docs, rule)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("first")
     linked = found.where("root is not null").groupBy("root").agg(first).select("first.doc_id", "first.version")
-    chosen = linked.union(found.where("root is null").select("doc_id", "version").distinct()).toDF("_id", "_version")
-    marked = docs.withColumn("_own", F.xxhash64("text"))
-    kept = marked.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_version")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_own"]).select(*docs.columns)
+    chosen = linked.union(found.where("root is null").select("doc_id", "version").distinct())
+    # The join and the removal of repeats have the same keys, none of them null, so texts are shuffled once.
+    unnamed, number = F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0))
+    keys = ["_unnamed", "_number", "_version"]
+    chosen = chosen.select(unnamed.alias("_unnamed"), number.alias("_number"), F.col("version").alias("_version"))
+    marked = docs.select("*", unnamed.alias("_unnamed"), number.alias("_number"), F.xxhash64("text").alias("_version"))
+    return marked.join(chosen, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
